@@ -85,7 +85,7 @@ def choice_text(answer_type: Column, raw: Column) -> Column:
     return F.when(answer_type == "choices", multi).otherwise(F.coalesce(c["label"], c["other"]))
 
 
-def _entries(hidden: Column, answers: Column) -> Column:
+def answer_entry_array(hidden: Column, answers: Column) -> Column:
     """The ordered (kind, key, type, raw) entries of one response document.
 
     Hidden members come first with dictionary semantics for repeated names.
@@ -114,7 +114,7 @@ def answer_entries(chosen: DataFrame) -> DataFrame:
     """One row per entry: form, response, sequence, kind, key, type, raw."""
     return chosen.select(
         "form", F.col("response_id").alias("response"),
-        F.posexplode(_entries(F.col("hidden"), F.col("answers"))).alias("sequence", "e")
+        F.posexplode(answer_entry_array(F.col("hidden"), F.col("answers"))).alias("sequence", "e")
     ).select("form", "response", F.col("sequence").cast("int").alias("sequence"),
              F.col("e.kind").alias("kind"), F.col("e.key").alias("key"),
              F.col("e.type").alias("type"), F.col("e.raw").alias("raw"))
