@@ -4,4 +4,39 @@ Each statement reads the tables as views under their own names and is kept
 beside its query's code; this module only gathers them by query name.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from formlake.operators import answers as A
+from formlake.operators import load as L
+from formlake.operators import quality as Q
+from formlake.plans import conversion as C
+from formlake.plans import nps as P
+
+ORACLE_SQL: dict[str, str] = {
+    "daily_landings": C.DAILY_LANDINGS_SQL,
+    "daily_submissions": C.DAILY_SUBMISSIONS_SQL,
+    "conversion_daily": C.CONVERSION_DAILY_SQL,
+    "conversion_abandoned": C.CONVERSION_ABANDONED_SQL,
+    "completion_time_stats": C.COMPLETION_TIME_STATS_SQL,
+    "conversion_weekly": C.CONVERSION_WEEKLY_SQL,
+    "conversion_overall": C.CONVERSION_OVERALL_SQL,
+    "approx_respondents_per_form": C.RESPONDENTS_PER_FORM_SQL,
+    "latest_visits": C.LATEST_VISITS_SQL,
+    "conversion_watch_report": C.CONVERSION_WATCH_REPORT_SQL,
+    "scored_answers": P.SCORED_ANSWERS_SQL,
+    "nps_summary": P.NPS_SUMMARY_SQL,
+    "nps_of_day": P.NPS_OF_DAY_SQL,
+    "nps_cumulative": P.NPS_CUMULATIVE_SQL,
+    "nps_daily": P.NPS_DAILY_SQL,
+    "nps_watchlist": P.NPS_WATCHLIST_SQL,
+    "nps_watch_report": P.NPS_WATCH_REPORT_SQL,
+    "super_answers": P.SUPER_ANSWERS_SQL,
+    "answer_series": P.ANSWER_SERIES_SQL,
+    "answers_per_week": P.ANSWERS_PER_WEEK_SQL,
+    "nps_by_hidden_value": P.NPS_BY_HIDDEN_VALUE_SQL,
+    "field_answer_counts": P.FIELD_ANSWER_COUNTS_SQL,
+    "type_frequencies": Q.TYPE_FREQUENCIES_SQL,
+    "codepoint_profile": Q.CODEPOINT_PROFILE_SQL,
+    "answers_by_landing": Q.ANSWERS_BY_LANDING_SQL,
+    "integrity_violations": Q.INTEGRITY_VIOLATIONS_SQL,
+    "answers_clean_text": A.ANSWERS_CLEAN_TEXT_SQL,
+    "sync_cursor": L.SYNC_CURSOR_SQL,
+}

@@ -280,3 +280,143 @@ def field_answer_counts(answers: DataFrame, responses: DataFrame,
     return out.select("form", "id", "name", sub.alias("submitted"), ans.alias("answered"),
                       F.when(sub == 0, F.lit(None).cast("double"))
                       .otherwise(ans / sub).alias("rate"))
+
+
+# Reference SQL (DuckDB dialect) stating what the NPS views return.
+_VALUE_SQL = ("CASE WHEN isnan(TRY_CAST(trim(a.answer) AS DOUBLE)) OR "
+              "isinf(TRY_CAST(trim(a.answer) AS DOUBLE)) THEN NULL "
+              "ELSE TRY_CAST(trim(a.answer) AS DOUBLE) END")
+
+SCORED_ANSWERS_SQL = f"""
+SELECT a.id AS answer_id, a.form AS form_id, a.field AS field_id, i.name AS field_name, i.type,
+       f.title AS form_title, i.title AS field_title, r.submitted, {_VALUE_SQL} AS value
+FROM stored_answers a
+JOIN stored_responses r ON r.id = a.response AND r.submitted IS NOT NULL
+JOIN stored_form_items i ON i.id = a.field AND i.form = a.form
+JOIN stored_forms f ON f.id = a.form
+WHERE a.data_type_hint = 'number'
+"""
+
+_BUCKETS_SQL = """count(CASE WHEN value < 7 THEN 1 END) AS detractors,
+       count(CASE WHEN value >= 7 AND value <= 8 THEN 1 END) AS passives,
+       count(CASE WHEN value >= 9 THEN 1 END) AS promoters, count(value) AS total"""
+
+NPS_SUMMARY_SQL = f"""
+SELECT form_id, field_name, first, last, type, form_title, field_title,
+       (promoters - detractors)::DOUBLE / nullif(total, 0) AS "NPS",
+       detractors, passives, promoters, total, average, std_deviation
+FROM (SELECT form_id, field_name, min(submitted) AS first, max(submitted) AS last,
+             min(type) AS type, min(form_title) AS form_title, min(field_title) AS field_title,
+             {_BUCKETS_SQL}, avg(value) AS average, stddev_pop(value) AS std_deviation
+      FROM ({SCORED_ANSWERS_SQL}) GROUP BY 1, 2)
+"""
+
+_DAY_WINDOW = "OVER (PARTITION BY form_id, field_id, CAST(submitted AS DATE))"
+_RUN_WINDOW = ("OVER (PARTITION BY form_id, field_id ORDER BY submitted, answer_id "
+               "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
+
+NPS_OF_DAY_SQL = f"""
+SELECT answer_id, form_id, field_id, submitted AS date, detractors, passives, promoters, total,
+       (promoters - detractors)::DOUBLE / nullif(total, 0) AS "NPS_ofdate"
+FROM (SELECT *, count(CASE WHEN value < 7 THEN 1 END) {_DAY_WINDOW} AS detractors,
+             count(CASE WHEN value >= 7 AND value <= 8 THEN 1 END) {_DAY_WINDOW} AS passives,
+             count(CASE WHEN value >= 9 THEN 1 END) {_DAY_WINDOW} AS promoters,
+             count(value) {_DAY_WINDOW} AS total
+      FROM ({SCORED_ANSWERS_SQL}))
+"""
+
+NPS_CUMULATIVE_SQL = f"""
+SELECT answer_id, form_id, field_id, submitted AS date, detr_cumulative, pass_cumulative,
+       prom_cumulative, totl_cumulative,
+       (prom_cumulative - detr_cumulative)::DOUBLE / nullif(totl_cumulative, 0)
+         AS "NPS_cumulative"
+FROM (SELECT *, count(CASE WHEN value < 7 THEN 1 END) {_RUN_WINDOW} AS detr_cumulative,
+             count(CASE WHEN value >= 7 AND value <= 8 THEN 1 END) {_RUN_WINDOW} AS pass_cumulative,
+             count(CASE WHEN value >= 9 THEN 1 END) {_RUN_WINDOW} AS prom_cumulative,
+             count(value) {_RUN_WINDOW} AS totl_cumulative
+      FROM ({SCORED_ANSWERS_SQL}))
+"""
+
+NPS_DAILY_SQL = f"""
+SELECT s.answer_id, s.form_id, s.field_name, s.submitted AS date, s.type, s.form_title,
+       s.field_title, d."NPS_ofdate", d.detractors, d.passives, d.promoters, d.total,
+       c."NPS_cumulative", c.detr_cumulative, c.pass_cumulative, c.prom_cumulative,
+       c.totl_cumulative
+FROM ({SCORED_ANSWERS_SQL}) s
+JOIN ({NPS_OF_DAY_SQL}) d ON d.answer_id = s.answer_id
+JOIN ({NPS_CUMULATIVE_SQL}) c ON c.answer_id = s.answer_id
+"""
+
+NPS_WATCHLIST_SQL = f"""
+SELECT form_id, field_name, "NPS", detractors, passives, promoters, total
+FROM ({NPS_SUMMARY_SQL})
+WHERE (form_id, field_name) IN (SELECT (form_id, field_name) FROM watchlist)
+"""
+
+NPS_WATCH_REPORT_SQL = f"""
+SELECT answer_id, form_id, field_name, date, "NPS_ofdate", "NPS_cumulative", totl_cumulative,
+       "NPS_cumulative" * 100 AS nps_cumulative_pct
+FROM ({NPS_DAILY_SQL})
+WHERE (form_id, field_name) IN (SELECT (form_id, field_name) FROM watchlist)
+"""
+
+SUPER_ANSWERS_SQL = """
+SELECT a.id, r.id AS response_id, r.ip_address, r.landed, r.submitted, r.form AS form_id,
+       f.title AS form_title, a.sequence, i.id AS field_id, i.name AS field_name,
+       i.parent_id AS field_parent_id, i.parent_name AS field_parent_name, i.position, i.type,
+       i.title AS field_title, i.description AS field_description, a.data_type_hint, a.answer
+FROM stored_responses r
+LEFT JOIN stored_answers a ON a.response = r.id
+LEFT JOIN stored_forms f ON f.id = r.form
+LEFT JOIN stored_form_items i ON i.id = a.field
+"""
+
+ANSWER_SERIES_SQL = f"""
+SELECT id, form_id, field_name, submitted,
+       CASE WHEN isnan(TRY_CAST(trim(answer) AS DOUBLE)) OR isinf(TRY_CAST(trim(answer) AS DOUBLE))
+            THEN NULL ELSE TRY_CAST(trim(answer) AS DOUBLE) END AS value
+FROM ({SUPER_ANSWERS_SQL})
+WHERE submitted IS NOT NULL AND id IS NOT NULL
+  AND (form_id, field_name) IN (SELECT (form_id, field_name) FROM watchlist)
+"""
+
+ANSWERS_PER_WEEK_SQL = f"""
+WITH w AS (SELECT form_id, CAST(CAST(submitted AS DATE)
+                  + to_days(CAST((8 - isodow(CAST(submitted AS DATE))) % 7 AS INTEGER)) AS DATE)
+                  AS week FROM ({ANSWER_SERIES_SQL})),
+     g AS (SELECT form_id, week, count(*) AS answers FROM w GROUP BY 1, 2),
+     span AS (SELECT form_id, min(week) AS lo, max(week) AS hi FROM g GROUP BY 1),
+     cal AS (SELECT form_id, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE)
+                    AS week FROM span)
+SELECT cal.form_id, cal.week, coalesce(g.answers, 0) AS answers
+FROM cal LEFT JOIN g ON g.form_id = cal.form_id AND g.week = cal.week
+"""
+
+NPS_BY_HIDDEN_VALUE_SQL = f"""
+WITH src AS (SELECT a.response, min(a.answer) AS source
+             FROM stored_answers a JOIN stored_form_items i ON i.id = a.field
+             WHERE a.data_type_hint = 'hidden' AND i.type = 'hidden' AND i.name = 'utm_source'
+             GROUP BY a.response),
+     scored AS (SELECT s.*, src.source FROM ({SCORED_ANSWERS_SQL.replace(
+         "SELECT a.id AS answer_id", "SELECT a.response, a.id AS answer_id")}) s
+                LEFT JOIN src ON src.response = s.response)
+SELECT form_id, field_name, source, count(CASE WHEN value >= 9 THEN 1 END) AS promoters,
+       count(CASE WHEN value < 7 THEN 1 END) AS detractors, count(value) AS total,
+       (count(CASE WHEN value >= 9 THEN 1 END) - count(CASE WHEN value < 7 THEN 1 END))::DOUBLE / nullif(count(value), 0) AS "NPS"
+FROM scored GROUP BY 1, 2, 3
+"""
+
+FIELD_ANSWER_COUNTS_SQL = """
+WITH sub AS (SELECT id, form FROM stored_responses WHERE submitted IS NOT NULL),
+     per_form AS (SELECT form, count(*) AS submitted FROM sub GROUP BY form),
+     answered AS (SELECT a.field, sub.form, count(DISTINCT a.response) AS answered
+                  FROM stored_answers a JOIN sub ON sub.id = a.response GROUP BY 1, 2)
+SELECT i.form, i.id, i.name, coalesce(p.submitted, 0) AS submitted,
+       coalesce(x.answered, 0) AS answered,
+       CASE WHEN coalesce(p.submitted, 0) = 0 THEN NULL
+            ELSE coalesce(x.answered, 0)::DOUBLE / p.submitted END AS rate
+FROM stored_form_items i
+LEFT JOIN per_form p ON p.form = i.form
+LEFT JOIN answered x ON x.field = i.id AND x.form = i.form
+WHERE i.type IS NULL OR i.type NOT IN ('group', 'statement')
+"""
