@@ -54,6 +54,30 @@ def python_number_text(raw: Column) -> Column:
     return F.when(raw.rlike(pattern), canonical).otherwise(raw)
 
 
+# An escaped UTF-16 surrogate pair such as \uD83D\uDE00 (not preceded by a backslash).
+_SURROGATE_PAIR = r"(?<!\\)\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+
+
+def unescape_surrogate_pairs(text: Column) -> Column:
+    """Replace escaped surrogate pairs in JSON text with the characters they encode.
+
+    Spark copies nested JSON objects as text with characters outside the Basic
+    Multilingual Plane (emoji) escaped as surrogate pairs; stored JSON keeps
+    them as characters, like top-level strings.  Each pair becomes its code
+    point, decoded from four UTF-32 bytes, all inside the JVM.
+    """
+    pairs = F.array_distinct(F.regexp_extract_all(text, F.lit("(" + _SURROGATE_PAIR + ")"), 1))
+
+    def decoded(p: Column) -> Column:
+        hi = F.conv(F.substring(p, 3, 4), 16, 10).cast("long")
+        lo = F.conv(F.substring(p, 9, 4), 16, 10).cast("long")
+        cp = F.lit(0x10000) + (hi - 0xD800) * 1024 + (lo - 0xDC00)
+        return F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
+
+    return F.when(text.contains("\\u"), F.aggregate(
+        pairs, text, lambda acc, p: F.replace(acc, p, decoded(p)))).otherwise(text)
+
+
 def answer_text(answer_type: Column, raw: Column) -> Column:
     """The stored text of a non-choice answer value.
 
@@ -65,6 +89,7 @@ def answer_text(answer_type: Column, raw: Column) -> Column:
     return (F.when((answer_type == "boolean") & (raw == "true"), F.lit("True"))
             .when((answer_type == "boolean") & (raw == "false"), F.lit("False"))
             .when(answer_type == "number", python_number_text(raw))
+            .when(raw.startswith("{") | raw.startswith("["), unescape_surrogate_pairs(raw))
             .otherwise(raw))
 
 
