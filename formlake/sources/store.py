@@ -33,22 +33,32 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cache: tuple[str, int, dict[str, list[str]]] | None = None
 
     # -- manifests -------------------------------------------------------
+    def _manifest_names(self) -> list[str]:
+        """Committed manifest folder names, oldest first (a listing, no Spark job)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_MANIFESTS}")
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(folder)
+                      if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")))
+
     def _latest_manifest(self) -> tuple[int, dict[str, list[str]]]:
-        try:
-            rows = (self.spark.read.text(f"{self.root}/{_MANIFESTS}/*/part-*")
-                    .select(F.get_json_object("value", "$.seq").cast("long").alias("seq"),
-                            "value")
-                    .orderBy(F.col("seq").desc()).limit(1).collect())
-        except Exception as err:  # no manifest written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return 0, {}
-            raise
-        if not rows:
+        names = self._manifest_names()
+        if not names:
             return 0, {}
+        latest = names[-1]
+        if self._cache is not None and self._cache[0] == latest:
+            return self._cache[1], {k: list(v) for k, v in self._cache[2].items()}
+        rows = self.spark.read.text(f"{self.root}/{_MANIFESTS}/{latest}").collect()
         doc = json.loads(rows[0]["value"])
-        return int(doc["seq"]), {k: list(v) for k, v in doc["tables"].items()}
+        tables = {k: list(v) for k, v in doc["tables"].items()}
+        self._cache = (latest, int(doc["seq"]), tables)
+        return int(doc["seq"]), {k: list(v) for k, v in tables.items()}
 
     def manifest(self) -> dict[str, list[str]]:
         """Table name to the folders (or files) that make it up."""
@@ -105,6 +115,11 @@ class Warehouse:
         self._write_manifest(seq, tables)
         return written
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table made of many appended folders as one folder."""
+        if len(self.manifest().get(name, [])) > 1:
+            self.commit(overwrite={name: self.read(name)})
+
     @classmethod
     def attach_tables(cls, spark: SparkSession, root: str,
                       tables: dict[str, str | list[str]]) -> "Warehouse":
