@@ -22,6 +22,19 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return df
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least the session's default parallelism.
+
+    A large table is read in many splits and passes through unchanged.  A
+    small one may arrive in a few row groups; when the work per row is heavy
+    (parsing JSON documents), a round-robin repartition lets every core work.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def global_rank(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame:
     """Add a 1-based position in a total order without a single-partition window.
 

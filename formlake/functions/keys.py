@@ -53,6 +53,46 @@ def _make_shake256_b85_udf():
 _shake256_b85 = _make_shake256_b85_udf()
 
 
+def _make_answer_keys_udf():
+    # One Arrow round trip gives both keys of an answer row: the row id, and
+    # for a hidden value also the hidden item's id.
+    def answer_keys(form: pd.Series, response: pd.Series, key: pd.Series,
+                    hidden: pd.Series) -> pd.DataFrame:
+        import base64 as b64
+        import hashlib as hl
+
+        def k(s):
+            return b64.b85encode(hl.shake_256(s.encode("utf-8")).digest(20)).decode("ascii")
+
+        ids, fields = [], []
+        for f, r, x, h in zip(form, response, key, hidden):
+            ok = f is not None and x is not None
+            ids.append(k(f + r + x) if ok and r is not None else None)
+            fields.append((k(f + "hidden" + x) if ok else None) if h else x)
+        return pd.DataFrame({"id": ids, "field": fields})
+
+    schema = T.StructType([T.StructField("id", T.StringType()),
+                           T.StructField("field", T.StringType())])
+    return F.pandas_udf(answer_keys, schema)
+
+
+_answer_keys = _make_answer_keys_udf()
+
+
+def answer_keys(form: Column, response: Column, key: Column, hidden: Column,
+                scheme: str = DEFAULT_SCHEME) -> Column:
+    """struct(id, field) of an answer row.
+
+    ``id`` is the key of form + response + ``key``; ``field`` is ``key`` (a
+    field id) for a regular answer and the key of form + ``hidden`` + ``key``
+    for a hidden value.
+    """
+    if scheme == "shake256_b85":
+        return _answer_keys(form, response, key, hidden)
+    field = F.when(hidden, row_key(form, F.lit("hidden"), key, scheme=scheme)).otherwise(key)
+    return F.struct(row_key(form, response, key, scheme=scheme).alias("id"), field.alias("field"))
+
+
 def row_key(*parts: Column, scheme: str = DEFAULT_SCHEME) -> Column:
     """Key of the concatenated parts; NULL when any part is NULL."""
     joined = F.concat(*parts)

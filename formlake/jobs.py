@@ -47,11 +47,15 @@ def _scanned(spark, d):
     return landed.scan_responses(_t(spark, d, "response_pages"))
 
 
-def _chosen(spark, d, landed_before: str | None = None):
+def _chosen(spark, d, landed_before: str | None = None, keep: list[str] | None = None):
     prepared = R.prepared_documents(_scanned(spark, d))
     if landed_before is not None:
         prepared = prepared.where(F.col("landed") < F.lit(landed_before).cast("timestamp_ntz"))
-    return R.choose_documents(prepared)
+    return R.choose_documents(prepared, keep)
+
+
+_RESPONSE_ONLY = R.RESPONSE_COLUMNS
+_ANSWER_ONLY = ["form", "hidden", "answers"]
 
 
 def _definitions(spark, d):
@@ -186,7 +190,7 @@ def responses_submission_state(spark, d):
 
 def responses_flatten(spark, d):
     """The responses table from all valid documents."""
-    return R.responses_table(_chosen(spark, d))
+    return R.responses_table(_chosen(spark, d, keep=_RESPONSE_ONLY))
 
 
 def dedupe_responses(spark, d):
@@ -210,32 +214,32 @@ def quarantine_response_docs(spark, d):
 
 def answers_hidden(spark, d):
     """Hidden-value answers of the chosen documents."""
-    return A.answers_hidden(_chosen(spark, d))
+    return A.answers_hidden(_chosen(spark, d, keep=_ANSWER_ONLY))
 
 
 def answers_scalar(spark, d):
     """Non-choice answers of the chosen documents."""
-    return A.answers_scalar(_chosen(spark, d))
+    return A.answers_scalar(_chosen(spark, d, keep=_ANSWER_ONLY))
 
 
 def answers_choice(spark, d):
     """Single-choice answers as compact JSON."""
-    return A.answers_choice(_chosen(spark, d))
+    return A.answers_choice(_chosen(spark, d, keep=_ANSWER_ONLY))
 
 
 def answers_multi_choice(spark, d):
     """Multi-choice answers as compact JSON."""
-    return A.answers_multi_choice(_chosen(spark, d))
+    return A.answers_multi_choice(_chosen(spark, d, keep=_ANSWER_ONLY))
 
 
 def answers_flatten(spark, d):
     """The answers table of the chosen documents."""
-    return A.answers_flatten(_chosen(spark, d))
+    return A.answers_flatten(_chosen(spark, d, keep=_ANSWER_ONLY))
 
 
 def answers_choice_text(spark, d):
     """Choice answers as readable text."""
-    return A.answers_choice_text(_chosen(spark, d))
+    return A.answers_choice_text(_chosen(spark, d, keep=_ANSWER_ONLY))
 
 
 def answers_clean_text(spark, d):
@@ -278,7 +282,7 @@ def incremental_slice(spark, d):
 def merge_insert_new(spark, d):
     """Stored responses plus unseen extracted ones, written as a new table version."""
     wh = _attached_warehouse(spark, d)
-    batch = R.responses_table(_chosen(spark, d))
+    batch = R.responses_table(_chosen(spark, d, keep=_RESPONSE_ONLY))
     fresh = L.new_rows(wh.read("responses"), batch)
     wh.commit(append={"responses": fresh})
     return wh.read("responses").select(*schemas.RESPONSES.fieldNames())
@@ -287,7 +291,8 @@ def merge_insert_new(spark, d):
 def upsert_responses(spark, d):
     """Stored responses updated by the extract, written atomically."""
     wh = _attached_warehouse(spark, d)
-    merged = L.upsert_responses(wh.read("responses"), R.responses_table(_chosen(spark, d)))
+    batch = R.responses_table(_chosen(spark, d, keep=_RESPONSE_ONLY))
+    merged = L.upsert_responses(wh.read("responses"), batch)
     wh.commit(overwrite={"responses": merged})
     return wh.read("responses")
 
@@ -388,7 +393,7 @@ def cascade_delete_forms(spark, d, title_contains: str = "2021"):
 
 def reconcile_after_sync(spark, d, landed_before: str = "2025-01-01"):
     """Responses differing between an extract and the stored table."""
-    extract = R.responses_table(_chosen(spark, d, landed_before))
+    extract = R.responses_table(_chosen(spark, d, landed_before, _RESPONSE_ONLY))
     cols = ["form", "ip_address", "landed", "submitted", "agent", "referer"]
     out = Q.reconcile_by_id(extract, _t(spark, d, "stored_responses"), cols)
     return out.select("id", "side", "submitted")
@@ -396,14 +401,15 @@ def reconcile_after_sync(spark, d, landed_before: str = "2025-01-01"):
 
 def reconcile_rows(spark, d, landed_before: str = "2025-01-01"):
     """Answers matched between an extract and the stored table, by side."""
-    left = A.answers_flatten(_chosen(spark, d, landed_before))
+    left = A.answers_flatten(_chosen(spark, d, landed_before, _ANSWER_ONLY))
     cols = ["form", "response", "sequence", "field", "data_type_hint", "answer"]
     return Q.reconcile_rows(left, _t(spark, d, "stored_answers"), cols)
 
 
 def missing_ids(spark, d):
     """Extracted complete responses that are not stored."""
-    out = Q.missing_ids(R.responses_table(_chosen(spark, d)), _t(spark, d, "stored_responses"))
+    extracted = R.responses_table(_chosen(spark, d, keep=_RESPONSE_ONLY))
+    out = Q.missing_ids(extracted, _t(spark, d, "stored_responses"))
     return out.select("id", "form", "landed", "submitted")
 
 

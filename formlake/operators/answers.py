@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake import schemas
-from formlake.functions.keys import DEFAULT_SCHEME, row_key
+from formlake.functions.keys import DEFAULT_SCHEME, answer_keys, row_key
 from formlake.functions.values import answer_text
 
 _ENTRY = "array<struct<k:string,v:string>>"
@@ -123,16 +123,15 @@ def answer_entries(chosen: DataFrame) -> DataFrame:
 def answers_table(entries: DataFrame, scheme: str = DEFAULT_SCHEME) -> DataFrame:
     """Answer rows in the ``answers`` table's column order."""
     hidden = F.col("kind") == "hidden"
-    field = F.when(hidden, row_key(F.col("form"), F.lit("hidden"), F.col("key"), scheme=scheme)
-                   ).otherwise(F.col("key"))
+    keys = answer_keys(F.col("form"), F.col("response"), F.col("key"), hidden, scheme)
     text = (F.when(hidden, F.col("raw"))
             .when(F.col("type") == "choice", choice_json(F.col("raw")))
             .when(F.col("type") == "choices", choices_json(F.col("raw")))
             .otherwise(answer_text(F.col("type"), F.col("raw"))))
-    return entries.select(
-        row_key(F.col("form"), F.col("response"), F.col("key"), scheme=scheme).alias("id"),
-        "form", "response", "sequence", field.alias("field"),
-        F.col("type").alias("data_type_hint"), text.alias("answer"))
+    return (entries.select("*", keys.alias("_k"))
+            .select(F.col("_k.id").alias("id"), "form", "response", "sequence",
+                    F.col("_k.field").alias("field"), F.col("type").alias("data_type_hint"),
+                    text.alias("answer")))
 
 
 def answers_flatten(chosen: DataFrame, scheme: str = DEFAULT_SCHEME) -> DataFrame:

@@ -73,9 +73,18 @@ def choice_order() -> F.Column:
                     "fetch_id", "pos")
 
 
-def choose_documents(prepared: DataFrame) -> DataFrame:
-    """One prepared document per response id, with ``copies`` = documents seen."""
-    value_cols = [c for c in prepared.columns if c != "response_id"]
+RESPONSE_COLUMNS = ["form", "ip_address", "landed", "submitted", "agent", "referer"]
+
+
+def choose_documents(prepared: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One prepared document per response id, with ``copies`` = documents seen.
+
+    ``keep`` limits the carried columns (the choice order columns always
+    come along); carrying only what the caller needs keeps the shuffle narrow.
+    """
+    order_cols = ["submitted", "fetched_at", "fetch_id", "pos"]
+    value_cols = [c for c in prepared.columns if c != "response_id"
+                  and (keep is None or c in keep or c in order_cols)]
     chosen = (prepared.groupBy("response_id")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min_by(F.struct(*value_cols), choice_order()).alias("d")))
@@ -90,13 +99,13 @@ def responses_table(chosen: DataFrame) -> DataFrame:
 
 def responses_flatten(scanned: DataFrame) -> DataFrame:
     """The ``responses`` table: one row per response id over all valid documents."""
-    return responses_table(choose_documents(prepared_documents(scanned)))
+    return responses_table(choose_documents(prepared_documents(scanned), RESPONSE_COLUMNS))
 
 
 def dedupe_responses(scanned: DataFrame) -> DataFrame:
     """Per response id: copies delivered and the chosen document's fetch, position
     and submitted state."""
-    chosen = choose_documents(prepared_documents(scanned))
+    chosen = choose_documents(prepared_documents(scanned), [])
     return chosen.select("response_id", "copies", "fetch_id", "pos", "submitted")
 
 

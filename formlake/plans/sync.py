@@ -24,7 +24,8 @@ from formlake.operators.forms import forms_flatten, forms_workspace
 from formlake.operators.items import form_items
 from formlake.operators.load import (cursor_values, incremental_slice, initial_options,
                                      latest_landing, new_rows, sync_checkpoint, sync_log_row)
-from formlake.operators.responses import choose_documents, prepared_documents, responses_table
+from formlake.operators.responses import (RESPONSE_COLUMNS, choose_documents,
+                                          prepared_documents, responses_table)
 from formlake.plans import nps as nps_plans
 from formlake.session import new_work_dir
 from formlake.sources.landed import scan_form_definitions, scan_forms, scan_responses
@@ -49,7 +50,7 @@ def extract(form_pages: DataFrame, form_defs: DataFrame, response_pages: DataFra
     prepared = prepared_documents(scan_responses(response_pages))
     if cursors is not None:
         prepared = incremental_slice(prepared, *cursors)
-    chosen = choose_documents(prepared)
+    chosen = choose_documents(prepared, RESPONSE_COLUMNS + ["hidden", "answers"])
     return {"forms": conform_schema(forms, "forms"),
             "form_items": conform_schema(items, "form_items"),
             "responses": conform_schema(responses_table(chosen), "responses"),

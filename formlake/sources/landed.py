@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake import schemas
+from formlake.functions.frames import spread_small_input
 from formlake.functions.values import wall_clock
 
 
@@ -69,20 +70,25 @@ def scan_responses(response_pages: DataFrame) -> DataFrame:
 
     Failed pages (``items`` NULL) give no rows here; see
     ``operators.quality.quarantine_response_docs``.  ``pos`` is the document's
-    index in its page.  ``valid`` is true when the document is a JSON object
-    with ``response_id`` and ``landed_at``.  ``parsed`` holds the document read
-    with ``schemas.RESPONSE_DOC``.  Repeated documents stay repeated.
+    index in its page.  ``parsed`` holds the document read with
+    ``schemas.RESPONSE_DOC``; ``valid`` is true when the document is a JSON
+    object with ``response_id`` and ``landed_at``.  Repeated documents stay
+    repeated.
+
+    Each document is parsed once, inside the page row before it is exploded,
+    so that filters on the parsed members cannot be pushed below the parse
+    and repeat it.
     """
-    docs = (response_pages.where(F.col("items").isNotNull())
-            .select("fetch_id", "form", "completed",
-                    F.col("since").cast("timestamp_ntz").alias("since"),
-                    F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-                    F.posexplode("items").alias("pos", "doc")))
-    parsed = F.from_json("doc", schemas.RESPONSE_DOC)
-    return (docs.withColumn("parsed", parsed)
-            .withColumn("valid", F.coalesce(F.col("parsed.response_id").isNotNull()
-                                            & F.col("parsed.landed_at").isNotNull(),
-                                            F.lit(False))))
+    pages = spread_small_input(response_pages.where(F.col("items").isNotNull()))
+    entries = F.transform("items", lambda doc, i: F.struct(
+        i.alias("pos"), doc.alias("doc"), F.from_json(doc, schemas.RESPONSE_DOC).alias("parsed")))
+    docs = pages.select("fetch_id", "form", "completed",
+                        F.col("since").cast("timestamp_ntz").alias("since"),
+                        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
+                        F.inline(entries))
+    return docs.withColumn("valid", F.coalesce(F.col("parsed.response_id").isNotNull()
+                                               & F.col("parsed.landed_at").isNotNull(),
+                                               F.lit(False)))
 
 
 def scan_responses_view(response_pages: DataFrame) -> DataFrame:

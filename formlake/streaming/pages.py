@@ -27,8 +27,8 @@ from formlake.functions.keys import DEFAULT_SCHEME
 from formlake.functions.values import numeric_value
 from formlake.operators.answers import answer_entry_array, answers_flatten
 from formlake.operators.load import new_rows
-from formlake.operators.responses import choice_order, choose_documents, prepared_documents, \
-    responses_table
+from formlake.operators.responses import (RESPONSE_COLUMNS, choice_order, choose_documents,
+                                          prepared_documents, responses_table)
 from formlake.plans.conversion import conversion_daily
 from formlake.session import new_work_dir
 from formlake.sources.landed import scan_responses
@@ -64,7 +64,8 @@ def start_sync_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        chosen = choose_documents(prepared_documents(scan_responses(batch)))
+        chosen = choose_documents(prepared_documents(scan_responses(batch)),
+                                  RESPONSE_COLUMNS + ["hidden", "answers"])
         folder = new_work_dir(spark, f"stream-batch-{epoch_id}")
         staged = {"answers": stage(answers_flatten(chosen, scheme), f"{folder}/answers"),
                   "responses": stage(responses_table(chosen), f"{folder}/responses")}
