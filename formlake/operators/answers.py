@@ -85,36 +85,52 @@ def choice_text(answer_type: Column, raw: Column) -> Column:
     return F.when(answer_type == "choices", multi).otherwise(F.coalesce(c["label"], c["other"]))
 
 
-def answer_entry_array(hidden: Column, answers: Column) -> Column:
-    """The ordered (kind, key, type, raw) entries of one response document.
+def with_answer_entries(docs: DataFrame, out: str = "entries") -> DataFrame:
+    """Add the ordered (kind, key, type, raw) entries of each response document.
 
     Hidden members come first with dictionary semantics for repeated names.
     Answers follow, skipping null elements and answers without a field id; a
     field answered twice keeps its first answer.
+
+    The arrays are built in separate projections, so every array referenced
+    inside a lambda is a computed column: each answer's field JSON is read
+    once, not once per element of the list.
     """
-    hidden_kv = F.coalesce(F.transform(F.map_entries(hidden), lambda e: _kv(e["key"], e["value"])),
+    hidden_kv = F.coalesce(F.transform(F.map_entries("hidden"),
+                                       lambda e: _kv(e["key"], e["value"])),
                            F.array().cast(_ENTRY))
-    hidden_e = F.transform(_first_key_last_value(hidden_kv), lambda e: F.struct(
-        F.lit("hidden").alias("kind"), e["k"].alias("key"), F.lit("hidden").alias("type"),
-        e["v"].alias("raw")))
-    regular = F.transform(
-        F.filter(F.coalesce(answers, F.array().cast("array<map<string,string>>")),
+    regular = F.filter(F.transform(
+        F.filter(F.coalesce(F.col("answers"), F.array().cast("array<map<string,string>>")),
                  lambda a: a.isNotNull()),
         lambda a: F.struct(F.lit("answer").alias("kind"),
                            F.get_json_object(a["field"], "$.id").alias("key"),
                            a["type"].alias("type"),
-                           F.try_element_at(a, a["type"]).alias("raw")))
-    regular = F.filter(regular, lambda e: e["key"].isNotNull())
-    regular_keys = F.transform(regular, lambda e: e["key"])
-    regular = F.filter(regular, lambda e, i: F.array_position(regular_keys, e["key"]) == i + 1)
-    return F.concat(hidden_e, regular)
+                           F.try_element_at(a, a["type"]).alias("raw"))),
+        lambda e: e["key"].isNotNull())
+    step1 = docs.withColumn("_hkv", hidden_kv).withColumn("_reg", regular)
+    step2 = (step1.withColumn("_hkeys", F.transform("_hkv", lambda e: e["k"]))
+             .withColumn("_rkeys", F.transform("_reg", lambda e: e["key"])))
+    hkv = F.col("_hkv")
+    hidden_last = F.transform(hkv, lambda e: F.struct(
+        e["k"].alias("k"),
+        F.element_at(F.filter(hkv, lambda x: x["k"] == e["k"]), -1)["v"].alias("v")))
+    hidden_once = F.when(F.size(F.array_distinct("_hkeys")) == F.size("_hkeys"), hkv).otherwise(
+        F.filter(hidden_last, lambda e, i: F.array_position(F.col("_hkeys"), e["k"]) == i + 1))
+    hidden_e = F.transform(hidden_once, lambda e: F.struct(
+        F.lit("hidden").alias("kind"), e["k"].alias("key"), F.lit("hidden").alias("type"),
+        e["v"].alias("raw")))
+    regular_once = F.when(F.size(F.array_distinct("_rkeys")) == F.size("_rkeys"),
+                          F.col("_reg")).otherwise(
+        F.filter("_reg", lambda e, i: F.array_position(F.col("_rkeys"), e["key"]) == i + 1))
+    return step2.withColumn(out, F.concat(hidden_e, regular_once)).drop(
+        "_hkv", "_reg", "_hkeys", "_rkeys")
 
 
 def answer_entries(chosen: DataFrame) -> DataFrame:
     """One row per entry: form, response, sequence, kind, key, type, raw."""
-    return chosen.select(
-        "form", F.col("response_id").alias("response"),
-        F.posexplode(answer_entry_array(F.col("hidden"), F.col("answers"))).alias("sequence", "e")
+    docs = chosen.select("form", F.col("response_id").alias("response"), "hidden", "answers")
+    return with_answer_entries(docs).select(
+        "form", "response", F.posexplode("entries").alias("sequence", "e")
     ).select("form", "response", F.col("sequence").cast("int").alias("sequence"),
              F.col("e.kind").alias("kind"), F.col("e.key").alias("key"),
              F.col("e.type").alias("type"), F.col("e.raw").alias("raw"))

@@ -36,13 +36,15 @@ WAREHOUSE_TABLES = ("forms", "form_items", "responses", "answers")
 
 def extract(form_pages: DataFrame, form_defs: DataFrame, response_pages: DataFrame,
             cursors: tuple[dt.datetime, dt.datetime] | None = None,
-            scheme: str = DEFAULT_SCHEME) -> dict[str, DataFrame]:
+            scheme: str = DEFAULT_SCHEME, stage_folder: str | None = None) -> dict[str, DataFrame]:
     """The four tables' rows from landed pages, one row per id.
 
     Forms come from the latest listing with the workspace of the latest usable
     definition, items from each form's latest usable definition, responses
     from the chosen document per response id (only documents past
-    ``cursors`` when given) and answers from that chosen document.
+    ``cursors`` when given) and answers from that chosen document.  With
+    ``stage_folder`` the chosen documents are written there once, so that
+    responses and answers do not parse and shuffle the pages twice.
     """
     definitions = scan_form_definitions(form_defs)
     forms = forms_workspace(forms_flatten(scan_forms(form_pages)), definitions)
@@ -51,6 +53,8 @@ def extract(form_pages: DataFrame, form_defs: DataFrame, response_pages: DataFra
     if cursors is not None:
         prepared = incremental_slice(prepared, *cursors)
     chosen = choose_documents(prepared, RESPONSE_COLUMNS + ["hidden", "answers"])
+    if stage_folder is not None:
+        chosen = stage(chosen, f"{stage_folder}/chosen")
     return {"forms": conform_schema(forms, "forms"),
             "form_items": conform_schema(items, "form_items"),
             "responses": conform_schema(responses_table(chosen), "responses"),
@@ -73,7 +77,9 @@ def sync_run(spark: SparkSession, warehouse: Warehouse, form_pages: DataFrame,
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     cursors = cursor_values(warehouse.read("responses"), restart)
-    batch = stage_batch(spark, extract(form_pages, form_defs, response_pages, cursors, scheme))
+    folder = new_work_dir(spark, "extract")
+    batch = stage_batch(spark, extract(form_pages, form_defs, response_pages, cursors, scheme,
+                                       folder))
     counts = {name: batch[name].count() for name in WAREHOUSE_TABLES}
     inserted = {}
     for name in schemas.LOAD_ORDER:
@@ -106,7 +112,8 @@ def snapshot_reload(spark: SparkSession, warehouse: Warehouse, form_pages: DataF
 
     Returns (table_name, row_count, distinct_ids) of the new tables.
     """
-    batch = extract(form_pages, form_defs, response_pages, None, scheme)
+    batch = extract(form_pages, form_defs, response_pages, None, scheme,
+                    new_work_dir(spark, "extract"))
     written = warehouse.commit(overwrite=batch)
     parts = [spark.read.parquet(written[name]).agg(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),

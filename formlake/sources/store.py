@@ -36,39 +36,58 @@ class Warehouse:
         self._cache: tuple[str, int, dict[str, list[str]]] | None = None
 
     # -- manifests -------------------------------------------------------
-    def _manifest_names(self) -> list[str]:
-        """Committed manifest folder names, oldest first (a listing, no Spark job)."""
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{_MANIFESTS}")
-        fs = folder.getFileSystem(conf)
+        return jvm, folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _manifest_names(self) -> list[str]:
+        """Committed manifest file names, oldest first (a listing, no Spark job)."""
+        _, folder, fs = self._fs()
         if not fs.exists(folder):
             return []
         return sorted(st.getPath().getName() for st in fs.listStatus(folder)
-                      if st.isDirectory() and not st.getPath().getName().startswith(("_", ".")))
+                      if st.getPath().getName().endswith(".json")
+                      and not st.getPath().getName().startswith(("_", ".")))
 
     def _latest_manifest(self) -> tuple[int, dict[str, list[str]]]:
         names = self._manifest_names()
         if not names:
             return 0, {}
         latest = names[-1]
-        if self._cache is not None and self._cache[0] == latest:
-            return self._cache[1], {k: list(v) for k, v in self._cache[2].items()}
-        rows = self.spark.read.text(f"{self.root}/{_MANIFESTS}/{latest}").collect()
-        doc = json.loads(rows[0]["value"])
-        tables = {k: list(v) for k, v in doc["tables"].items()}
-        self._cache = (latest, int(doc["seq"]), tables)
-        return int(doc["seq"]), {k: list(v) for k, v in tables.items()}
+        if self._cache is None or self._cache[0] != latest:
+            jvm, folder, fs = self._fs()
+            stream = fs.open(jvm.org.apache.hadoop.fs.Path(folder, latest))
+            try:
+                doc = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            finally:
+                stream.close()
+            self._cache = (latest, int(doc["seq"]),
+                           {k: list(v) for k, v in doc["tables"].items()})
+        return self._cache[1], {k: list(v) for k, v in self._cache[2].items()}
+
+    def _write_manifest(self, seq: int, tables: dict[str, list[str]]) -> None:
+        """Write the manifest to a hidden file, then rename it into place.
+
+        The rename is the commit point: readers list only visible ``.json``
+        names, and a second writer racing for the same sequence number fails.
+        """
+        jvm, folder, fs = self._fs()
+        text = json.dumps({"seq": seq, "tables": tables}, sort_keys=True)
+        tmp = jvm.org.apache.hadoop.fs.Path(folder, f".{seq:012d}-{uuid.uuid4().hex}.json.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        final = jvm.org.apache.hadoop.fs.Path(folder, f"{seq:012d}.json")
+        if not fs.rename(tmp, final):
+            raise RuntimeError(f"another writer committed manifest {seq} of {self.root}")
 
     def manifest(self) -> dict[str, list[str]]:
         """Table name to the folders (or files) that make it up."""
         return self._latest_manifest()[1]
 
-    def _write_manifest(self, seq: int, tables: dict[str, list[str]]) -> None:
-        text = json.dumps({"seq": seq, "tables": tables}, sort_keys=True)
-        (self.spark.createDataFrame([(text,)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{self.root}/{_MANIFESTS}/{seq:012d}"))
-
     # -- reads -------------------------------------------------------------
     def has(self, name: str) -> bool:
         return name in self.manifest()

@@ -25,7 +25,7 @@ from formlake import schemas
 from formlake.functions import nps as N
 from formlake.functions.keys import DEFAULT_SCHEME
 from formlake.functions.values import numeric_value
-from formlake.operators.answers import answer_entry_array, answers_flatten
+from formlake.operators.answers import answers_flatten, with_answer_entries
 from formlake.operators.load import new_rows
 from formlake.operators.responses import (RESPONSE_COLUMNS, choice_order, choose_documents,
                                           prepared_documents, responses_table)
@@ -78,10 +78,9 @@ def start_sync_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
 def candidate_rows(pages: DataFrame) -> DataFrame:
     """One narrow row per valid document: its choice order, visit times and
     numeric answers."""
-    prepared = prepared_documents(scan_responses(pages))
+    prepared = with_answer_entries(prepared_documents(scan_responses(pages)))
     numbers = F.transform(
-        F.filter(answer_entry_array(F.col("hidden"), F.col("answers")),
-                 lambda e: (e["kind"] == "answer") & (e["type"] == "number")),
+        F.filter("entries", lambda e: (e["kind"] == "answer") & (e["type"] == "number")),
         lambda e: F.struct(e["key"].alias("field"), numeric_value(e["raw"]).alias("value")))
     return prepared.select("response_id", choice_order().alias("ord"), "form", "landed",
                            "submitted", numbers.alias("numbers"))
