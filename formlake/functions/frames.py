@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dimension sides (forms, items, watch lists, per-day summaries) are broadcast
@@ -60,3 +60,29 @@ def global_rank(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame
     return (ordered.join(F.broadcast(offsets), "_pid")
             .withColumn(rank_col, (F.col("_offset") + position + 1).cast("long"))
             .drop("_pid", "_mid", "_offset"))
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list, cols: list[str],
+                 segment: Column, suffix: str = "_run") -> DataFrame:
+    """Add running sums of ``cols`` per ``keys`` in ``order`` (inclusive), skew-safe.
+
+    A plain window would put every row of one key in one task.  Instead each
+    key is cut into segments by ``segment``, a value that never decreases
+    along ``order`` (for example the minute of a timestamp that leads the
+    order).  Running sums are taken inside each (key, segment) window, and each
+    segment adds the totals of the key's earlier segments, from a small table
+    with one row per segment.  A heavy key is thus spread over many tasks,
+    each bounded by one segment.  ``order`` must be total within a key.
+    """
+    seg = df.withColumn("_seg", segment)
+    within = Window.partitionBy(*keys, "_seg").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ran = seg.select("*", *[F.sum(c).over(within).alias(c + "_w") for c in cols])
+    totals = seg.groupBy(*keys, "_seg").agg(*[F.sum(c).alias(c + "_t") for c in cols])
+    earlier = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_seg", *[
+        F.coalesce(F.sum(c + "_t").over(earlier), F.lit(0)).alias(c + "_o") for c in cols])
+    out = ran.join(offsets, [*keys, "_seg"])
+    return out.select(*df.columns, *[(F.col(c + "_o") + F.col(c + "_w")).alias(c + suffix)
+                                     for c in cols])

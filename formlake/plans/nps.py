@@ -6,8 +6,9 @@ the one large join (shuffle on response id); forms and items are dimension
 tables, broadcast only after their size is checked.
 
 Running NPS is skew-safe: instead of one window over all answers of a field
-(one task for a hot field), answers are windowed per (form, field, day), and a
-small per-day table carries the running totals of earlier days.
+(one task for a busy field), answers are windowed per (form, field,
+minute) and each minute's running counts are offset by the totals of the
+field's earlier minutes (``functions.frames.running_sums``).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.functions import nps as N
-from formlake.functions.frames import broadcast_if_bounded
+from formlake.functions.frames import broadcast_if_bounded, running_sums
 from formlake.functions.values import closing_monday, numeric_value
 
 
@@ -102,34 +103,33 @@ def _flags(scored: DataFrame) -> DataFrame:
 _FLAG_COLS = ("_detr", "_pass", "_prom", "_totl")
 
 
+def _day_totals(s: DataFrame) -> DataFrame:
+    """Bucket counts per (form, field, day): an aggregate, combined map-side."""
+    keys = ["form_id", "field_id", "_day"]
+    return s.groupBy(*keys).agg(*[F.sum(c).alias(c + "_day") for c in _FLAG_COLS])
+
+
 def nps_windows(scored: DataFrame) -> DataFrame:
     """Every scored answer with its day's bucket counts and the running counts.
 
-    One shuffle on (form, field, day) serves both the whole-day totals and the
-    within-day running counts.  Running counts of earlier days come from a
-    per-day table (one row per form, field and day) joined back on the same
-    keys, so the large side keeps its partitioning.
+    Skew-safe for a field that holds a large share of all answers: the day
+    totals are an aggregate joined back on (form, field, day), and the running
+    counts in (submitted, answer id) order come from ``running_sums``, which
+    windows per (form, field, minute) and adds the totals of earlier minutes,
+    so a heavy field is spread over many tasks.
     """
     s = _flags(scored)
-    keys = ["form_id", "field_id", "_day"]
-    day = Window.partitionBy(*keys)
-    running = day.orderBy("submitted", "answer_id").rowsBetween(Window.unboundedPreceding,
-                                                                Window.currentRow)
-    out = s.select("*", *[F.sum(c).over(day).alias(c + "_day") for c in _FLAG_COLS],
-                   *[F.sum(c).over(running).alias(c + "_run") for c in _FLAG_COLS])
-    daily = out.groupBy(*keys).agg(*[F.max(c + "_day").alias(c + "_d") for c in _FLAG_COLS])
-    earlier = Window.partitionBy("form_id", "field_id").orderBy("_day").rowsBetween(
-        Window.unboundedPreceding, -1)
-    prior = daily.select(*keys, *[F.coalesce(F.sum(c + "_d").over(earlier), F.lit(0))
-                                  .alias(c + "_prior") for c in _FLAG_COLS])
-    out = out.join(prior, keys)
+    running = running_sums(s, ["form_id", "field_id"],
+                           [F.col("submitted"), F.col("answer_id")], list(_FLAG_COLS),
+                           segment=F.date_trunc("minute", F.col("submitted")))
+    out = running.join(_day_totals(s), ["form_id", "field_id", "_day"])
     names = {"_detr": ("detractors", "detr_cumulative"), "_pass": ("passives", "pass_cumulative"),
              "_prom": ("promoters", "prom_cumulative"), "_totl": ("total", "totl_cumulative")}
     cols = []
     for c, (day_name, cum_name) in names.items():
         cols.append(F.col(c + "_day").cast("long").alias(day_name))
-        cols.append((F.col(c + "_prior") + F.col(c + "_run")).cast("long").alias(cum_name))
-    out = out.select(*[c for c in scored.columns], *cols)
+        cols.append(F.col(c + "_run").cast("long").alias(cum_name))
+    out = out.select(*scored.columns, *cols)
     return (out.withColumn("NPS_ofdate", N.nps(F.col("promoters"), F.col("detractors"),
                                                  F.col("total")))
             .withColumn("NPS_cumulative", N.nps(F.col("prom_cumulative"),
@@ -139,12 +139,12 @@ def nps_windows(scored: DataFrame) -> DataFrame:
 
 def nps_of_day(scored: DataFrame) -> DataFrame:
     """On every scored answer, the bucket counts and NPS of its submission day,
-    per form and field id."""
+    per form and field id (day totals aggregated, then joined back)."""
     s = _flags(scored)
-    day = Window.partitionBy("form_id", "field_id", "_day")
-    out = s.select("answer_id", "form_id", "field_id", F.col("submitted").alias("date"),
-                   *[F.sum(c).over(day).cast("long").alias(n) for c, n in
-                     zip(_FLAG_COLS, ("detractors", "passives", "promoters", "total"))])
+    out = s.join(_day_totals(s), ["form_id", "field_id", "_day"]).select(
+        "answer_id", "form_id", "field_id", F.col("submitted").alias("date"),
+        *[F.col(c + "_day").cast("long").alias(n) for c, n in
+          zip(_FLAG_COLS, ("detractors", "passives", "promoters", "total"))])
     return out.withColumn("NPS_ofdate", N.nps(F.col("promoters"), F.col("detractors"),
                                               F.col("total")))
 
