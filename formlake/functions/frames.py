@@ -62,27 +62,42 @@ def global_rank(df: DataFrame, order: list, rank_col: str = "rank") -> DataFrame
             .drop("_pid", "_mid", "_offset"))
 
 
-def running_sums(df: DataFrame, keys: list[str], order: list, cols: list[str],
-                 segment: Column, suffix: str = "_run") -> DataFrame:
-    """Add running sums of ``cols`` per ``keys`` in ``order`` (inclusive), skew-safe.
+def segmented_running_sums(df: DataFrame, keys: list[str], order: list, cols: list[str],
+                           segment: Column) -> tuple[DataFrame, DataFrame]:
+    """Within-segment running sums of ``cols`` and a small table of segment totals.
 
-    A plain window would put every row of one key in one task.  Instead each
-    key is cut into segments by ``segment``, a value that never decreases
+    Each key is cut into segments by ``segment``, a value that never decreases
     along ``order`` (for example the minute of a timestamp that leads the
-    order).  Running sums are taken inside each (key, segment) window, and each
-    segment adds the totals of the key's earlier segments, from a small table
-    with one row per segment.  A heavy key is thus spread over many tasks,
-    each bounded by one segment.  ``order`` must be total within a key.
+    order), so a heavy key is spread over many window tasks, each bounded by
+    one segment.  Returns ``(rows, totals)``: ``rows`` is ``df`` with ``_seg``
+    and ``<col>_w`` (running sum inside the segment); ``totals`` has one row per
+    (key, segment) with ``<col>_t``.  Both come from the same shuffle.
+    ``order`` must be total within a key.
     """
     seg = df.withColumn("_seg", segment)
     within = Window.partitionBy(*keys, "_seg").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ran = seg.select("*", *[F.sum(c).over(within).alias(c + "_w") for c in cols])
-    totals = seg.groupBy(*keys, "_seg").agg(*[F.sum(c).alias(c + "_t") for c in cols])
+    rows = seg.select("*", *[F.sum(c).over(within).alias(c + "_w") for c in cols])
+    totals = rows.groupBy(*keys, "_seg").agg(*[F.max(c + "_w").alias(c + "_t") for c in cols])
+    return rows, totals
+
+
+def earlier_segment_totals(totals: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
+    """Per (key, segment): the sums of the key's earlier segments, ``<col>_o``."""
     earlier = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_seg", *[
+    return totals.select(*keys, "_seg", *[
         F.coalesce(F.sum(c + "_t").over(earlier), F.lit(0)).alias(c + "_o") for c in cols])
-    out = ran.join(offsets, [*keys, "_seg"])
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list, cols: list[str],
+                 segment: Column, suffix: str = "_run") -> DataFrame:
+    """Add skew-safe running sums of ``cols`` per ``keys`` in ``order`` (inclusive).
+
+    Running sums inside each (key, segment) window plus the totals of the
+    key's earlier segments; see ``segmented_running_sums``.
+    """
+    rows, totals = segmented_running_sums(df, keys, order, cols, segment)
+    out = rows.join(earlier_segment_totals(totals, keys, cols), [*keys, "_seg"])
     return out.select(*df.columns, *[(F.col(c + "_o") + F.col(c + "_w")).alias(c + suffix)
                                      for c in cols])

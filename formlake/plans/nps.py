@@ -6,18 +6,19 @@ the one large join (shuffle on response id); forms and items are dimension
 tables, broadcast only after their size is checked.
 
 Running NPS is skew-safe: instead of one window over all answers of a field
-(one task for a busy field), answers are windowed per (form, field,
-minute) and each minute's running counts are offset by the totals of the
-field's earlier minutes (``functions.frames.running_sums``).
+(one task for a busy field), answers are windowed per (form, field, minute)
+and each minute's running counts are offset by the totals of the field's
+earlier minutes (``functions.frames.segmented_running_sums``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlake.functions import nps as N
-from formlake.functions.frames import broadcast_if_bounded, running_sums
+from formlake.functions.frames import (broadcast_if_bounded, earlier_segment_totals,
+                                       segmented_running_sums)
 from formlake.functions.values import closing_monday, numeric_value
 
 
@@ -103,33 +104,35 @@ def _flags(scored: DataFrame) -> DataFrame:
 _FLAG_COLS = ("_detr", "_pass", "_prom", "_totl")
 
 
-def _day_totals(s: DataFrame) -> DataFrame:
-    """Bucket counts per (form, field, day): an aggregate, combined map-side."""
-    keys = ["form_id", "field_id", "_day"]
-    return s.groupBy(*keys).agg(*[F.sum(c).alias(c + "_day") for c in _FLAG_COLS])
-
-
 def nps_windows(scored: DataFrame) -> DataFrame:
     """Every scored answer with its day's bucket counts and the running counts.
 
-    Skew-safe for a field that holds a large share of all answers: the day
-    totals are an aggregate joined back on (form, field, day), and the running
-    counts in (submitted, answer id) order come from ``running_sums``, which
-    windows per (form, field, minute) and adds the totals of earlier minutes,
-    so a heavy field is spread over many tasks.
+    Skew-safe for a field that holds a large share of all answers, and one
+    pass over the scored answers: rows are windowed per (form, field, minute)
+    for the running counts inside the minute; a small table of minute totals
+    gives both the totals of earlier minutes (added to the running counts)
+    and the day totals; that table is joined back once on (form, field,
+    minute), matching the rows' existing partitioning.
     """
-    s = _flags(scored)
-    running = running_sums(s, ["form_id", "field_id"],
-                           [F.col("submitted"), F.col("answer_id")], list(_FLAG_COLS),
-                           segment=F.date_trunc("minute", F.col("submitted")))
-    out = running.join(_day_totals(s), ["form_id", "field_id", "_day"])
+    keys = ["form_id", "field_id"]
+    cols = list(_FLAG_COLS)
+    rows, totals = segmented_running_sums(
+        _flags(scored), keys, [F.col("submitted"), F.col("answer_id")], cols,
+        segment=F.date_trunc("minute", F.col("submitted")))
+    day = F.to_date("_seg")
+    days = totals.groupBy(*keys, day.alias("_sday")).agg(
+        *[F.sum(c + "_t").alias(c + "_day") for c in cols])
+    per_minute = (earlier_segment_totals(totals, keys, cols)
+                  .withColumn("_sday", day)
+                  .join(days, [*keys, "_sday"]))
+    out = rows.join(per_minute, [*keys, "_seg"])
     names = {"_detr": ("detractors", "detr_cumulative"), "_pass": ("passives", "pass_cumulative"),
              "_prom": ("promoters", "prom_cumulative"), "_totl": ("total", "totl_cumulative")}
-    cols = []
+    picked = []
     for c, (day_name, cum_name) in names.items():
-        cols.append(F.col(c + "_day").cast("long").alias(day_name))
-        cols.append(F.col(c + "_run").cast("long").alias(cum_name))
-    out = out.select(*scored.columns, *cols)
+        picked.append(F.col(c + "_day").cast("long").alias(day_name))
+        picked.append((F.col(c + "_o") + F.col(c + "_w")).cast("long").alias(cum_name))
+    out = out.select(*scored.columns, *picked)
     return (out.withColumn("NPS_ofdate", N.nps(F.col("promoters"), F.col("detractors"),
                                                  F.col("total")))
             .withColumn("NPS_cumulative", N.nps(F.col("prom_cumulative"),
@@ -139,14 +142,10 @@ def nps_windows(scored: DataFrame) -> DataFrame:
 
 def nps_of_day(scored: DataFrame) -> DataFrame:
     """On every scored answer, the bucket counts and NPS of its submission day,
-    per form and field id (day totals aggregated, then joined back)."""
-    s = _flags(scored)
-    out = s.join(_day_totals(s), ["form_id", "field_id", "_day"]).select(
+    per form and field id."""
+    return nps_windows(scored).select(
         "answer_id", "form_id", "field_id", F.col("submitted").alias("date"),
-        *[F.col(c + "_day").cast("long").alias(n) for c, n in
-          zip(_FLAG_COLS, ("detractors", "passives", "promoters", "total"))])
-    return out.withColumn("NPS_ofdate", N.nps(F.col("promoters"), F.col("detractors"),
-                                              F.col("total")))
+        "detractors", "passives", "promoters", "total", "NPS_ofdate")
 
 
 def nps_cumulative(scored: DataFrame) -> DataFrame:
