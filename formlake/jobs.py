@@ -467,6 +467,11 @@ def nps_daily(spark, d):
     return P.nps_daily(_scored(spark, d))
 
 
+def nps_weekly(spark, d):
+    """Weekly NPS per form and field name."""
+    return P.nps_weekly(_scored(spark, d))
+
+
 def nps_watchlist(spark, d):
     """NPS of the watched pairs."""
     return P.nps_watchlist(_scored(spark, d), _t(spark, d, "watchlist"))

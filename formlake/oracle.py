@@ -27,6 +27,7 @@ ORACLE_SQL: dict[str, str] = {
     "nps_cumulative": P.NPS_CUMULATIVE_SQL,
     "nps_daily": P.NPS_DAILY_SQL,
     "nps_watchlist": P.NPS_WATCHLIST_SQL,
+    "nps_weekly": P.NPS_WEEKLY_SQL,
     "nps_watch_report": P.NPS_WATCH_REPORT_SQL,
     "super_answers": P.SUPER_ANSWERS_SQL,
     "answer_series": P.ANSWER_SERIES_SQL,

@@ -172,6 +172,16 @@ def nps_daily(scored: DataFrame, sort: bool = True) -> DataFrame:
     return out.select(*NPS_DAILY_COLUMNS)
 
 
+def nps_weekly(scored: DataFrame) -> DataFrame:
+    """NPS per form, field name and week (Tuesday to Monday, labelled by the
+    closing Monday): bucket counts and score of each week with answers."""
+    agg = (scored.withColumn("week", closing_monday(F.to_date("submitted")))
+           .groupBy("form_id", "field_name", "week").agg(*N.bucket_counts(F.col("value"))))
+    return agg.select("form_id", "field_name", "week", "detractors", "passives", "promoters",
+                      "total", N.nps(F.col("promoters"), F.col("detractors"),
+                                     F.col("total")).alias("NPS"))
+
+
 def watch_pairs(watchlist: DataFrame) -> DataFrame:
     """Distinct (form_id, field_name) pairs of a watch list, broadcast when small."""
     return broadcast_if_bounded(watchlist.select("form_id", "field_name").distinct())
@@ -346,6 +356,16 @@ JOIN ({NPS_OF_DAY_SQL}) d ON d.answer_id = s.answer_id
 JOIN ({NPS_CUMULATIVE_SQL}) c ON c.answer_id = s.answer_id
 """
 
+NPS_WEEKLY_SQL = f"""
+SELECT form_id, field_name, week, detractors, passives, promoters, total,
+       (promoters - detractors)::DOUBLE / nullif(total, 0) AS "NPS"
+FROM (SELECT form_id, field_name,
+             CAST(CAST(submitted AS DATE) + to_days(CAST((8 - isodow(CAST(submitted AS DATE))) % 7
+                  AS INTEGER)) AS DATE) AS week,
+             {_BUCKETS_SQL}
+      FROM ({SCORED_ANSWERS_SQL}) GROUP BY 1, 2, 3)
+"""
+
 NPS_WATCHLIST_SQL = f"""
 SELECT form_id, field_name, "NPS", detractors, passives, promoters, total
 FROM ({NPS_SUMMARY_SQL})
