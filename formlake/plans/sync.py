@@ -69,14 +69,16 @@ def stage_batch(spark: SparkSession, batch: dict[str, DataFrame]) -> dict[str, D
 
 def sync_run(spark: SparkSession, warehouse: Warehouse, form_pages: DataFrame,
              form_defs: DataFrame, response_pages: DataFrame, restart: bool = False,
-             dry_run: bool = False, scheme: str = DEFAULT_SCHEME) -> DataFrame:
+             dry_run: bool = False, scheme: str = DEFAULT_SCHEME,
+             lookback: dt.timedelta | None = None) -> DataFrame:
     """One sync; returns the extracted and the inserted count of each table.
 
     ``restart`` re-reads everything from 1970-01-01 (the tables are kept);
-    ``dry_run`` extracts and counts but writes nothing to the warehouse.
+    ``dry_run`` extracts and counts but writes nothing to the warehouse;
+    ``lookback`` starts both cursors earlier to pick up late arrivals.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    cursors = cursor_values(warehouse.read("responses"), restart)
+    cursors = cursor_values(warehouse.read("responses"), restart, lookback)
     folder = new_work_dir(spark, "extract")
     batch = stage_batch(spark, extract(form_pages, form_defs, response_pages, cursors, scheme,
                                        folder))

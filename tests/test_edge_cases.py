@@ -208,3 +208,10 @@ def test_codepoints(spark):
                                "id string, answer string")
     got = {r.codepoint: (r.occurrences, r.answers) for r in codepoint_profile(df).collect()}
     assert got == {"U+0301": (1, 1), "U+1F600": (3, 2), "U+200B": (1, 1), "U+0009": (1, 1)}
+
+
+def test_ordered_slice(spark):
+    from formlake.operators.quality import ordered_slice
+    df = spark.createDataFrame([(i, None if i == 3 else 10 - i) for i in range(6)], "i int, v int")
+    got = [r.i for r in ordered_slice(df, ["v"], 3, offset=1).collect()]
+    assert got == [4, 2, 1]

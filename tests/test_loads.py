@@ -198,3 +198,34 @@ def test_incremental_slice_bounds(spark, d):
                        .otherwise(F.col("landed") < F.lit(last_landed)))
     assert bad.count() == 0
     assert responses_table(choose_documents(sliced)).count() > 0
+
+
+def test_cascade_changes_deletes_items_and_rekeys(spark):
+    forms = spark.createDataFrame([("F1", "a"), ("F2", "b")], "id string, title string")
+    items = spark.createDataFrame([("q1", None, "F1"), ("g1", None, "F1"), ("c1", "g1", "F1"),
+                                   ("q2", None, "F2")], "id string, parent_id string, form string")
+    responses = spark.createDataFrame([("r1", "F1"), ("r2", "F2")], "id string, form string")
+    answers = spark.createDataFrame([("a1", "F1", "r1", "q1"), ("a2", "F1", "r1", "c1"),
+                                     ("a3", "F2", "r2", "q2")],
+                                    "id string, form string, response string, field string")
+    tables = {"forms": forms, "form_items": items, "responses": responses, "answers": answers}
+    out = Q.cascade_changes(
+        tables, deletes={"form_items": spark.createDataFrame([("g1",)], "id string")},
+        rekeys={"forms": spark.createDataFrame([("F2", "F9")], "old_id string, new_id string"),
+                "responses": spark.createDataFrame([("r1", "r7")], "old_id string, new_id string")})
+    assert sorted(r.id for r in out["form_items"].collect()) == ["q1", "q2"]
+    assert sorted((r.id, r.form, r.response) for r in out["answers"].collect()) == [
+        ("a1", "F1", "r7"), ("a3", "F9", "r2")]
+    assert sorted(r.id for r in out["forms"].collect()) == ["F1", "F9"]
+    assert sorted((r.id, r.form) for r in out["responses"].collect()) == [("r1", "F1"),
+                                                                           ("r2", "F9")] or \
+        sorted((r.id, r.form) for r in out["responses"].collect()) == [("r2", "F9"), ("r7", "F1")]
+
+
+def test_lookback_moves_cursors(spark, d):
+    import datetime as dt
+    stored = read_table(spark, d, "stored_responses")
+    plain = L.cursor_values(stored)
+    back = L.cursor_values(stored, lookback=dt.timedelta(days=2))
+    assert back[0] == plain[0] - dt.timedelta(days=2)
+    assert back[1] == plain[1] - dt.timedelta(days=2)

@@ -92,3 +92,30 @@ def test_replayed_batch_adds_nothing(spark, landing):
                          os.path.join(watched, "_ckpt-b")).awaitTermination()
     assert wh.read("answers").count() == first
     assert pages.count() > 0
+
+
+def test_stream_nps_equals_batch(spark, landing):
+    d, root, _ = landing
+    watched = tempfile.mkdtemp(prefix="watched-")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-nps-"))
+    checkpoint = os.path.join(root, "ckpt-nps")
+    for half in (0, 1):
+        _land(root, half, watched)
+        ST.start_candidate_log(wh, ST.read_page_stream(spark, watched, max_files_per_trigger=4),
+                               checkpoint).awaitTermination()
+    streamed = ST.nps_from_log(wh.read(ST.CANDIDATES))
+    from formlake.functions import nps as N
+    from formlake.functions.values import numeric_value
+    from formlake.operators.answers import answers_flatten
+    chosen = choose_documents(prepared_documents(scan_responses(
+        read_table(spark, d, "response_pages"))))
+    answers = answers_flatten(chosen).where("data_type_hint = 'number'")
+    responses = responses_table(chosen).where("submitted IS NOT NULL").select(
+        F.col("id").alias("response"), "submitted")
+    batch = (answers.join(responses, "response")
+             .groupBy("form", "field")
+             .agg(*N.bucket_counts(numeric_value(F.col("answer"))), F.max("submitted").alias("last"))
+             .select("form", "field", "detractors", "passives", "promoters", "total",
+                     N.nps(F.col("promoters"), F.col("detractors"), F.col("total")).alias("NPS"),
+                     "last"))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
