@@ -28,7 +28,7 @@ from formlake.plans import nps as P
 from formlake.plans import sync as S
 from formlake.session import new_work_dir
 from formlake.sources import landed
-from formlake.sources.store import Warehouse
+from formlake.sources.store import Warehouse, stage
 from formlake.streaming import pages as ST
 
 STORED = {"forms": "stored_forms", "form_items": "stored_form_items",
@@ -282,7 +282,8 @@ def incremental_slice(spark, d):
 def merge_insert_new(spark, d):
     """Stored responses plus unseen extracted ones, written as a new table version."""
     wh = _attached_warehouse(spark, d)
-    batch = R.responses_table(_chosen(spark, d, keep=_RESPONSE_ONLY))
+    batch = stage(R.responses_table(_chosen(spark, d, keep=_RESPONSE_ONLY)),
+                  new_work_dir(spark, "batch"))
     fresh = L.new_rows(wh.read("responses"), batch)
     wh.commit(append={"responses": fresh})
     return wh.read("responses").select(*schemas.RESPONSES.fieldNames())
