@@ -356,21 +356,23 @@ def sync_stream(spark, d):
         "table_name string, row_count bigint")
 
 
-def _candidate_log(spark, d) -> DataFrame:
-    wh = Warehouse(spark, new_work_dir(spark, "stream-log"))
-    q = ST.start_candidate_log(wh, _page_stream(spark, d), ST.stream_checkpoint(spark, "log"))
+def _stream_report(spark, d, name: str) -> DataFrame:
+    wh = Warehouse(spark, new_work_dir(spark, "stream-reports"))
+    target = f"{wh.root}/{name}"
+    q = ST.start_report_stream(wh, _page_stream(spark, d), ST.stream_checkpoint(spark, name),
+                               {name: target})
     q.awaitTermination()
-    return wh.read(ST.CANDIDATES)
+    return ST.read_report(spark, name, target)
 
 
 def stream_conversion_daily(spark, d):
     """Daily conversion kept current from the response page stream."""
-    return ST.conversion_from_log(_candidate_log(spark, d))
+    return _stream_report(spark, d, "conversion")
 
 
 def stream_nps_cumulative(spark, d):
     """Running NPS per form and field kept current from the response page stream."""
-    return ST.nps_from_log(_candidate_log(spark, d))
+    return _stream_report(spark, d, "nps")
 
 
 # -- quality ------------------------------------------------------------------

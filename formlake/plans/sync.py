@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formlake import schemas
 from formlake.functions.frames import broadcast_if_bounded
@@ -188,5 +189,8 @@ def materialize_nps_daily(warehouse: Warehouse, target: str,
     # writes its own rows of every form it holds.
     (daily.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("form_id").parquet(target))
-    stored = warehouse.spark.read.parquet(target)
+    # Declared schema: partition values (form ids) stay text, never inferred.
+    schema = T.StructType([f for f in daily.schema.fields if f.name != "form_id"]
+                          + [T.StructField("form_id", T.StringType())])
+    stored = warehouse.spark.read.schema(schema).parquet(target)
     return stored.select(*MATERIALIZED_NPS_COLUMNS)

@@ -10,19 +10,23 @@ stream directly, so every micro-batch is handed to ``foreachBatch``:
   warehouse (insert-only, so a replayed micro-batch adds nothing);
 * ``start_candidate_log`` appends one small candidate row per valid document
   to a log table; ``conversion_from_log`` and ``nps_from_log`` choose the
-  document per response id over the whole log, so a response first seen
+  document per response id over the log, so a response first seen
   unsubmitted and later submitted counts as submitted, late documents update
-  earlier days, and redelivered documents count once.
+  earlier days, and redelivered documents count once;
+* ``start_report_stream`` does the same and also keeps report tables current,
+  recomputing only the forms each micro-batch touched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from formlake import schemas
 from formlake.functions import nps as N
+from formlake.functions.frames import broadcast_if_bounded
 from formlake.functions.keys import DEFAULT_SCHEME
 from formlake.functions.values import numeric_value
 from formlake.operators.answers import answers_flatten, with_answer_entries
@@ -124,11 +128,64 @@ def nps_from_log(log: DataFrame) -> DataFrame:
                       "last")
 
 
+REPORT_BUILDERS = {"conversion": conversion_from_log, "nps": nps_from_log}
+REPORT_COLUMNS = {
+    "conversion": ["form", "date", "landings", "submissions", "rate"],
+    "nps": ["form", "field", "detractors", "passives", "promoters", "total", "NPS", "last"],
+}
+
+
+def start_report_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
+                        reports: dict[str, str], available_now: bool = True) -> StreamingQuery:
+    """Keep report tables current from a page stream.
+
+    ``reports`` maps a report name (``conversion`` or ``nps``) to its target
+    folder.  Each micro-batch stages its candidate rows once, appends them to
+    the log, and recomputes the reports only for the forms the batch touched,
+    overwriting just those forms' partitions.  A late document thus updates
+    earlier days of its form, and a replayed micro-batch rewrites the same
+    partitions with the same rows.
+    """
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = stage(candidate_rows(batch), new_work_dir(spark, f"candidates-{epoch_id}"))
+        warehouse.commit(append={CANDIDATES: rows})
+        touched = broadcast_if_bounded(rows.select("form").distinct())
+        log = warehouse.read(CANDIDATES).join(touched, "form", "left_semi")
+        for name, target in reports.items():
+            (REPORT_BUILDERS[name](log).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("form").parquet(target))
+
+    return _run(stream, process, checkpoint, available_now)
+
+
+def read_report(spark: SparkSession, name: str, target: str) -> DataFrame:
+    """A report table kept by ``start_report_stream``, columns in report order.
+
+    The schema is declared, so the ``form`` partition values stay text.
+    """
+    empty = REPORT_BUILDERS[name](spark.createDataFrame([], _CANDIDATE_SCHEMA))
+    schema = T.StructType([f for f in empty.schema.fields if f.name != "form"]
+                          + [T.StructField("form", T.StringType())])
+    try:
+        return spark.read.schema(schema).parquet(target).select(*REPORT_COLUMNS[name])
+    except Exception as err:  # nothing written yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return empty.select(*REPORT_COLUMNS[name])
+
+
+_CANDIDATE_SCHEMA = (
+    "response_id string, ord struct<unsubmitted:boolean, fetched_at:timestamp_ntz, "
+    "fetch_id:bigint, pos:int>, form string, landed timestamp_ntz, submitted timestamp_ntz, "
+    "numbers array<struct<field:string, value:double>>")
+
+
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """A fresh progress-checkpoint folder for a new streaming query."""
     return new_work_dir(spark, f"stream-{name}")
 
 
 __all__ = ["read_page_stream", "start_sync_stream", "start_candidate_log", "candidate_rows",
-           "chosen_from_log", "conversion_from_log", "nps_from_log", "stream_checkpoint",
-           "responses_table"]
+           "chosen_from_log", "conversion_from_log", "nps_from_log", "start_report_stream",
+           "read_report", "stream_checkpoint", "responses_table"]

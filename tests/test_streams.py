@@ -119,3 +119,37 @@ def test_stream_nps_equals_batch(spark, landing):
                      N.nps(F.col("promoters"), F.col("detractors"), F.col("total")).alias("NPS"),
                      "last"))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_report_stream_keeps_reports_current(spark, landing):
+    d, root, _ = landing
+    watched = tempfile.mkdtemp(prefix="watched-")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-reports-"))
+    targets = {"conversion": os.path.join(wh.root, "conversion"),
+               "nps": os.path.join(wh.root, "nps")}
+    checkpoint = os.path.join(root, "ckpt-reports")
+    for half in (0, 1):
+        _land(root, half, watched)
+        ST.start_report_stream(wh, ST.read_page_stream(spark, watched, max_files_per_trigger=4),
+                               checkpoint, targets).awaitTermination()
+    log = wh.read(ST.CANDIDATES)
+    for name, build in (("conversion", ST.conversion_from_log), ("nps", ST.nps_from_log)):
+        kept = ST.read_report(spark, name, targets[name])
+        whole = build(log).select(*ST.REPORT_COLUMNS[name])
+        assert sorted(kept.collect()) == sorted(whole.collect()), name
+
+
+def test_report_keeps_numeric_looking_form_ids_as_text(spark):
+    from tests.pages import response, response_pages
+    # Made-up pages of a form whose id is all digits, with a leading zero.
+    pages = response_pages(spark, [{"form": "01234567",
+                                    "items": [response("r1", "2020-06-01T10:00:00Z")]}])
+    landing = tempfile.mkdtemp(prefix="digits-")
+    pages.coalesce(1).write.parquet(os.path.join(landing, "p"))
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-digits-"))
+    target = os.path.join(wh.root, "conversion")
+    ST.start_report_stream(wh, ST.read_page_stream(spark, os.path.join(landing, "p")),
+                           os.path.join(landing, "_ckpt"), {"conversion": target}
+                           ).awaitTermination()
+    rows = ST.read_report(spark, "conversion", target).collect()
+    assert [(r.form, r.landings) for r in rows] == [("01234567", 1)]
