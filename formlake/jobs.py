@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake import schemas
+from formlake.functions.frames import broadcast_if_bounded
 from formlake.functions.keys import DEFAULT_SCHEME, row_key
 from formlake.operators import answers as A
 from formlake.operators import forms as FO
@@ -252,7 +253,7 @@ def assign_keys(spark, d, scheme: str = DEFAULT_SCHEME):
     s = _stored(spark, d)
     answers = s["answers"].join(s["responses"].select(F.col("id").alias("response")),
                                 "response", "left_semi")
-    names = P.broadcast_if_bounded(s["form_items"].select(F.col("id").alias("_iid"),
+    names = broadcast_if_bounded(s["form_items"].select(F.col("id").alias("_iid"),
                                                           F.col("name").alias("_name")))
     hidden = F.col("data_type_hint") == "hidden"
     j = answers.join(names, F.col("field") == F.col("_iid"), "left").where(
