@@ -252,8 +252,7 @@ def nps_by_hidden_value(answers: DataFrame, responses: DataFrame, items: DataFra
     The hidden value is the stored text, unchanged (case and spaces matter);
     responses without it form their own NULL group.
     """
-    hidden_items = broadcast_if_bounded(items.where(
-        (F.col("type") == "hidden") & (F.col("name") == hidden_name)).select(
+    hidden_items = broadcast_if_bounded(items.where(F.col("name") == hidden_name).select(
         F.col("id").alias("_hid")))
     sources = (answers.where(F.col("data_type_hint") == "hidden")
                .join(hidden_items, F.col("field") == hidden_items["_hid"])
@@ -414,7 +413,7 @@ FROM cal LEFT JOIN g ON g.form_id = cal.form_id AND g.week = cal.week
 NPS_BY_HIDDEN_VALUE_SQL = f"""
 WITH src AS (SELECT a.response, min(a.answer) AS source
              FROM stored_answers a JOIN stored_form_items i ON i.id = a.field
-             WHERE a.data_type_hint = 'hidden' AND i.type = 'hidden' AND i.name = 'utm_source'
+             WHERE a.data_type_hint = 'hidden' AND i.name = 'utm_source'
              GROUP BY a.response),
      scored AS (SELECT s.*, src.source FROM ({SCORED_ANSWERS_SQL.replace(
          "SELECT a.id AS answer_id", "SELECT a.response, a.id AS answer_id")}) s

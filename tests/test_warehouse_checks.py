@@ -69,3 +69,23 @@ def test_stale_abandoned_visits(spark, data_root, sf):
                 if r["submitted"] is None and r["id"] in seen]
     assert_same_rows(rows_of_spark(jobs.stale_abandoned_visits(spark, d)), expected,
                      "stale_abandoned_visits")
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_incremental_slice(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
+    stored = B.table(d, "stored_responses")
+    epoch = dt.datetime(1970, 1, 1)
+    last_landed = max([r["landed"] for r in stored if r["landed"] is not None], default=epoch)
+    last_submitted = max([r["submitted"] for r in stored if r["submitted"] is not None],
+                         default=epoch)
+    expected = []
+    for p, pos, raw, doc, valid in B.documents(d):
+        if not valid:
+            continue
+        at = B.submitted_of(doc) if p["completed"] else B.wall(doc.get("landed_at"))
+        bound = last_submitted if p["completed"] else last_landed
+        if at is not None and at >= bound:
+            expected.append((p["fetch_id"], pos, doc["response_id"], p["completed"]))
+    assert_same_rows(rows_of_spark(jobs.incremental_slice(spark, d)), expected,
+                     "incremental_slice")
