@@ -215,3 +215,18 @@ def test_ordered_slice(spark):
     df = spark.createDataFrame([(i, None if i == 3 else 10 - i) for i in range(6)], "i int, v int")
     got = [r.i for r in ordered_slice(df, ["v"], 3, offset=1).collect()]
     assert got == [4, 2, 1]
+
+
+def test_running_sums_match_plain_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from formlake.functions.frames import running_sums
+    # Made-up events: key "hot" holds most rows, spread over many minutes.
+    rows = [("hot" if i % 5 else f"k{i % 7}", dt.datetime(2024, 1, 1) + dt.timedelta(seconds=17 * i),
+             f"e{i:05d}", i % 3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, ts timestamp_ntz, id string, v int")
+    got = running_sums(df, ["key"], [F.col("ts"), F.col("id")], ["v"],
+                       segment=F.date_trunc("minute", F.col("ts")))
+    w = Window.partitionBy("key").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("v_run", F.sum("v").over(w))
+    assert sorted(got.collect()) == sorted(want.collect())
