@@ -43,7 +43,8 @@ def extract(form_pages: DataFrame, form_defs: DataFrame, response_pages: DataFra
     Forms come from the latest listing with the workspace of the latest usable
     definition, items from each form's latest usable definition, responses
     from the chosen document per response id (only documents past
-    ``cursors`` when given) and answers from that chosen document.  With
+    ``cursors`` when given: the slice rule, plus unsubmitted documents landed
+    after the landed cursor) and answers from that chosen document.  With
     ``stage_folder`` the chosen documents are written there once, so that
     responses and answers do not parse and shuffle the pages twice.
     """
@@ -52,7 +53,7 @@ def extract(form_pages: DataFrame, form_defs: DataFrame, response_pages: DataFra
     items = form_items(definitions, scheme)
     prepared = prepared_documents(scan_responses(response_pages))
     if cursors is not None:
-        prepared = incremental_slice(prepared, *cursors)
+        prepared = incremental_slice(prepared, *cursors, unsubmitted_by_landing=True)
     chosen = choose_documents(prepared, RESPONSE_COLUMNS + ["hidden", "answers"])
     if stage_folder is not None:
         chosen = stage(chosen, f"{stage_folder}/chosen")

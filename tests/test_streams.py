@@ -153,3 +153,16 @@ def test_report_keeps_numeric_looking_form_ids_as_text(spark):
                            ).awaitTermination()
     rows = ST.read_report(spark, "conversion", target).collect()
     assert [(r.form, r.landings) for r in rows] == [("01234567", 1)]
+
+
+def test_registered_stream_equals_batch_over_stored_tables(spark, data_root):
+    from formlake import jobs
+    d = os.path.join(data_root, "odd")
+    stream = {r.table_name: r.row_count for r in jobs.sync_stream(spark, d).collect()}
+    stored = {"forms": "stored_forms", "form_items": "stored_form_items",
+              "responses": "stored_responses", "answers": "stored_answers"}
+    wh = Warehouse.attach_tables(spark, tempfile.mkdtemp(prefix="wh-odd-"),
+                                 {k: os.path.join(d, v + ".parquet") for k, v in stored.items()})
+    S.sync_run(spark, wh, read_table(spark, d, "form_pages"), read_table(spark, d, "form_defs"),
+               read_table(spark, d, "response_pages"), restart=True)
+    assert stream == {t: wh.read(t).count() for t in S.WAREHOUSE_TABLES}
