@@ -89,3 +89,25 @@ def test_incremental_slice(spark, data_root, sf):
             expected.append((p["fetch_id"], pos, doc["response_id"], p["completed"]))
     assert_same_rows(rows_of_spark(jobs.incremental_slice(spark, d)), expected,
                      "incremental_slice")
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_cascade_delete_forms_counts(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
+    forms = B.table(d, "stored_forms")
+    doomed = {f["id"] for f in forms if f["title"] is not None and "2021" in f["title"]}
+    items = B.table(d, "stored_form_items")
+    gone_items = {i["id"] for i in items if i["form"] in doomed}
+    responses = B.table(d, "stored_responses")
+    gone_responses = {r["id"] for r in responses if r["form"] in doomed}
+    answers = B.table(d, "stored_answers")
+    expected = {
+        "forms": sum(f["id"] not in doomed for f in forms),
+        "form_items": sum(i["form"] not in doomed and i["parent_id"] not in gone_items
+                          for i in items),
+        "responses": sum(r["form"] not in doomed for r in responses),
+        "answers": sum(a["form"] not in doomed and a["response"] not in gone_responses
+                       for a in answers),
+    }
+    got = {r.table_name: r.rows_left for r in jobs.cascade_delete_forms(spark, d).collect()}
+    assert got == expected
