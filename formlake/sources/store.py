@@ -133,10 +133,23 @@ class Warehouse:
         self._write_manifest(seq, tables)
         return written
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table made of many appended folders as one folder."""
-        if len(self.manifest().get(name, [])) > 1:
-            self.commit(overwrite={name: self.read(name)})
+    def compact(self, name: str, keep: int = 1) -> bool:
+        """Merge the folders appended after the first ``keep`` into one folder.
+
+        Insert-only loads and streams append one folder per batch; merging the
+        appended folders (not the base) keeps reads fast at a cost bounded by
+        the recent appends.  Returns whether anything was merged.
+        """
+        paths = self.manifest().get(name, [])
+        if len(paths) <= keep + 1:
+            return False
+        seq, tables = self._latest_manifest()
+        seq += 1
+        folder = self._new_folder(name, seq)
+        self.spark.read.parquet(*paths[keep:]).write.mode("errorifexists").parquet(folder)
+        tables[name] = paths[:keep] + [folder]
+        self._write_manifest(seq, tables)
+        return True
 
     @classmethod
     def attach_tables(cls, spark: SparkSession, root: str,

@@ -59,12 +59,15 @@ def _run(stream: DataFrame, process, checkpoint: str, available_now: bool) -> St
 
 
 def start_sync_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
-                      scheme: str = DEFAULT_SCHEME, available_now: bool = True) -> StreamingQuery:
+                      scheme: str = DEFAULT_SCHEME, available_now: bool = True,
+                      compact_after: int = 64) -> StreamingQuery:
     """Keep ``answers`` and ``responses`` current from a page stream.
 
     Each micro-batch keeps one document per response id (submitted first, then
     the earliest fetch), stages its rows once, and appends the unseen answers
-    and then the unseen responses.  Failed pages are skipped by the scan.
+    and then the unseen responses.  Failed pages are skipped by the scan.  Once
+    a table has more than ``compact_after`` appended folders they are merged
+    into one.
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -75,6 +78,8 @@ def start_sync_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
                   "responses": stage(responses_table(chosen), f"{folder}/responses")}
         for name in ("answers", "responses"):
             warehouse.commit(append={name: new_rows(warehouse.read(name), staged[name])})
+            if len(warehouse.manifest().get(name, [])) > compact_after + 1:
+                warehouse.compact(name)
 
     return _run(stream, process, checkpoint, available_now)
 

@@ -229,3 +229,18 @@ def test_lookback_moves_cursors(spark, d):
     back = L.cursor_values(stored, lookback=dt.timedelta(days=2))
     assert back[0] == plain[0] - dt.timedelta(days=2)
     assert back[1] == plain[1] - dt.timedelta(days=2)
+
+
+def test_compact_merges_appended_folders(spark, d):
+    wh = _attached(spark, d)
+    base = wh.read("responses")
+    rows = sorted(base.collect())
+    for part in range(3):
+        wh.commit(append={"responses": base.where(F.pmod(F.hash("id"), F.lit(3)) == part)
+                          .withColumn("id", F.concat(F.lit(f"copy{part}-"), "id"))})
+    assert len(wh.manifest()["responses"]) == 4
+    before = sorted(wh.read("responses").collect())
+    assert wh.compact("responses")
+    assert len(wh.manifest()["responses"]) == 2
+    assert sorted(wh.read("responses").collect()) == before
+    assert len(before) == 2 * len(rows)

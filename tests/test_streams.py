@@ -47,12 +47,13 @@ def test_sync_stream_equals_batch_after_restart(spark, landing):
     for half in (0, 1):
         _land(root, half, watched)
         stream = ST.read_page_stream(spark, watched, max_files_per_trigger=2)
-        ST.start_sync_stream(wh, stream, checkpoint).awaitTermination()
+        ST.start_sync_stream(wh, stream, checkpoint, compact_after=2).awaitTermination()
     batch = Warehouse(spark, tempfile.mkdtemp(prefix="wh-batch-"))
     S.sync_run(spark, batch, read_table(spark, d, "form_pages"), read_table(spark, d, "form_defs"),
                read_table(spark, d, "response_pages"), restart=True)
     for name in ("responses", "answers"):
         assert wh.read(name).count() == batch.read(name).count(), name
+        assert len(wh.manifest()[name]) <= 3, name
         assert wh.read(name).groupBy("id").count().where("count > 1").count() == 0
 
 
