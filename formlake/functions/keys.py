@@ -9,6 +9,8 @@ for a hidden item.  Two schemes exist:
   with the RFC 1924 alphabet, 25 characters.  These are the ids an existing
   warehouse already holds.  Spark has no SHAKE, so this runs as an
   Arrow-batched pandas UDF.
+* ``shake256_hex10``: the first 5 bytes of SHAKE-256 as 10 hex characters,
+  the short form an early loader used.
 * ``sha256_hex``: Spark's built-in SHA-256 as 64 hex characters, which stays
   inside whole-stage code generation; use it for new warehouses.
 """
@@ -23,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SCHEMES = ("shake256_b85", "sha256_hex")
+SCHEMES = ("shake256_b85", "shake256_hex10", "sha256_hex")
 DEFAULT_SCHEME = "shake256_b85"
 
 
@@ -33,24 +35,26 @@ def shake256_b85_text(text: str) -> str:
     return base64.b85encode(digest).decode("ascii")
 
 
-def _make_shake256_b85_udf():
+def _make_shake256_udf(size: int, encoding: str):
     # Built inside a function so that the UDF ships to executors by value and
     # needs no formlake install on the workers.
-    def shake256_b85(parts: pd.Series) -> pd.Series:
+    def shake256(parts: pd.Series) -> pd.Series:
         import base64 as b64
         import hashlib as hl
 
         def key(s):
             if s is None:
                 return None
-            return b64.b85encode(hl.shake_256(s.encode("utf-8")).digest(20)).decode("ascii")
+            digest = hl.shake_256(s.encode("utf-8")).digest(size)
+            return b64.b85encode(digest).decode("ascii") if encoding == "b85" else digest.hex()
 
         return pd.Series([key(s) for s in parts], dtype=object)
 
-    return F.pandas_udf(shake256_b85, T.StringType())
+    return F.pandas_udf(shake256, T.StringType())
 
 
-_shake256_b85 = _make_shake256_b85_udf()
+_shake256_b85 = _make_shake256_udf(20, "b85")
+_shake256_hex10 = _make_shake256_udf(5, "hex")
 
 
 def _make_answer_keys_udf():
@@ -98,6 +102,8 @@ def row_key(*parts: Column, scheme: str = DEFAULT_SCHEME) -> Column:
     joined = F.concat(*parts)
     if scheme == "shake256_b85":
         return _shake256_b85(joined)
+    if scheme == "shake256_hex10":
+        return _shake256_hex10(joined)
     if scheme == "sha256_hex":
         return F.sha2(joined, 256)
     raise ValueError(f"unknown key scheme {scheme!r}; expected one of {SCHEMES}")

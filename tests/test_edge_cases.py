@@ -230,3 +230,22 @@ def test_running_sums_match_plain_window_with_a_hot_key(spark):
     w = Window.partitionBy("key").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("v_run", F.sum("v").over(w))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_short_hex_scheme(spark):
+    import hashlib
+    df = spark.createDataFrame([(k,) for k in KEY_VECTORS], "t string")
+    got = {r.t: r.k for r in df.select("t", row_key(F.col("t"), scheme="shake256_hex10")
+                                      .alias("k")).collect()}
+    assert got == {k: hashlib.shake_256(k.encode()).digest(5).hex() for k in KEY_VECTORS}
+
+
+def test_answers_with_other_schemes(spark):
+    doc = response("r1", "2020-06-01T10:00:00Z", "2020-06-01T10:01:00Z", [number("q1", 9)],
+                   {"utm": "x"})
+    pages = response_pages(spark, [{"form": "F1", "items": [doc]}])
+    chosen = choose_documents(prepared_documents(scan_responses(pages)))
+    for scheme, width in (("sha256_hex", 64), ("shake256_hex10", 10)):
+        rows = answers_flatten(chosen, scheme).orderBy("sequence").collect()
+        assert [len(r.id) for r in rows] == [width, width]
+        assert len(rows[0].field) == width and rows[1].field == "q1"
