@@ -158,7 +158,9 @@ def start_report_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str
         touched = broadcast_if_bounded(rows.select("form").distinct())
         log = warehouse.read(CANDIDATES).join(touched, "form", "left_semi")
         for name, target in reports.items():
-            (REPORT_BUILDERS[name](log).write.mode("overwrite")
+            # Report rows per form are bounded (one per day or per field), so
+            # one task per form writes one file per form partition.
+            (REPORT_BUILDERS[name](log).repartition("form").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("form").parquet(target))
 
     return _run(stream, process, checkpoint, available_now)
