@@ -201,7 +201,7 @@ def answers_clean_text(answers: DataFrame, chars: str = ZERO_WIDTH_SPACE) -> Dat
                           F.coalesce(cleaned != F.col("answer"), F.lit(False)).alias("changed"))
 
 
-# Reference SQL (DuckDB dialect) for the text clean-up.
+# SQL (DuckDB dialect) for the text clean-up.
 ANSWERS_CLEAN_TEXT_SQL = """
 SELECT id, replace(answer, chr(8203), '') AS answer,
        coalesce(replace(answer, chr(8203), '') <> answer, false) AS changed

@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for queries whose result SQL can state.
+"""SQL statements, in DuckDB's dialect, of what queries return, where SQL can state it.
 
 Each statement reads the tables as views under their own names and is kept
 beside its query's code; this module only gathers them by query name.

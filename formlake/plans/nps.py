@@ -290,7 +290,7 @@ def field_answer_counts(answers: DataFrame, responses: DataFrame,
                       .otherwise(ans / sub).alias("rate"))
 
 
-# Reference SQL (DuckDB dialect) stating what the NPS views return.
+# SQL (DuckDB dialect) stating what the NPS views return.
 _VALUE_SQL = ("CASE WHEN isnan(TRY_CAST(trim(a.answer) AS DOUBLE)) OR "
               "isinf(TRY_CAST(trim(a.answer) AS DOUBLE)) THEN NULL "
               "ELSE TRY_CAST(trim(a.answer) AS DOUBLE) END")

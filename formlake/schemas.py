@@ -1,8 +1,8 @@
 """Schemas of the warehouse tables and of the landed JSON documents.
 
-The warehouse schema is fixed and its column order is part of the contract with
-downstream SQL; the landed documents have no declared schema, so the parsers
-below name only the members the jobs read.
+The warehouse schema is fixed and downstream SQL relies on its column order;
+the landed documents have no declared schema, so the parsers below name only
+the members the jobs read.
 """
 
 from __future__ import annotations

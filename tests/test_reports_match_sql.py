@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL."""
+"""Every query with a SQL statement of its result returns the same rows as that SQL."""
 
 import os
 
