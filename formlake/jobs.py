@@ -458,17 +458,17 @@ def nps_summary(spark, d):
 
 def nps_of_day(spark, d):
     """Each scored answer with its day's NPS."""
-    return P.nps_of_day(_scored(spark, d))
+    return P.nps_of_day(_scored(spark, d), stage_to=new_work_dir(spark, "scored"))
 
 
 def nps_cumulative(spark, d):
     """Each scored answer with the running NPS of its field."""
-    return P.nps_cumulative(_scored(spark, d))
+    return P.nps_cumulative(_scored(spark, d), stage_to=new_work_dir(spark, "scored"))
 
 
 def nps_daily(spark, d):
     """The daily NPS view."""
-    return P.nps_daily(_scored(spark, d))
+    return P.nps_daily(_scored(spark, d), stage_to=new_work_dir(spark, "scored"))
 
 
 def nps_weekly(spark, d):
@@ -483,7 +483,8 @@ def nps_watchlist(spark, d):
 
 def nps_watch_report(spark, d):
     """Daily NPS series of the watched pairs."""
-    return P.nps_watch_report(_scored(spark, d), _t(spark, d, "watchlist"))
+    return P.nps_watch_report(_scored(spark, d), _t(spark, d, "watchlist"),
+                              stage_to=new_work_dir(spark, "scored"))
 
 
 def answer_series(spark, d):

@@ -104,7 +104,20 @@ def _flags(scored: DataFrame) -> DataFrame:
 _FLAG_COLS = ("_detr", "_pass", "_prom", "_totl")
 
 
-def nps_windows(scored: DataFrame) -> DataFrame:
+def _staged(scored: DataFrame, stage_to: str | None) -> DataFrame:
+    """The scored answers, written once to ``stage_to`` when given.
+
+    The windows below read their input in several branches that prune
+    different columns, so Spark cannot share one scan between them; staging
+    makes the answers-responses join run once.
+    """
+    if stage_to is None:
+        return scored
+    scored.write.mode("errorifexists").parquet(stage_to)
+    return scored.sparkSession.read.parquet(stage_to)
+
+
+def nps_windows(scored: DataFrame, stage_to: str | None = None) -> DataFrame:
     """Every scored answer with its day's bucket counts and the running counts.
 
     Skew-safe for a field that holds a large share of all answers, and one
@@ -114,6 +127,7 @@ def nps_windows(scored: DataFrame) -> DataFrame:
     and the day totals; that table is joined back once on (form, field,
     minute), matching the rows' existing partitioning.
     """
+    scored = _staged(scored, stage_to)
     keys = ["form_id", "field_id"]
     cols = list(_FLAG_COLS)
     rows, totals = segmented_running_sums(
@@ -140,18 +154,18 @@ def nps_windows(scored: DataFrame) -> DataFrame:
                                                 F.col("totl_cumulative"))))
 
 
-def nps_of_day(scored: DataFrame) -> DataFrame:
+def nps_of_day(scored: DataFrame, stage_to: str | None = None) -> DataFrame:
     """On every scored answer, the bucket counts and NPS of its submission day,
     per form and field id."""
-    return nps_windows(scored).select(
+    return nps_windows(scored, stage_to).select(
         "answer_id", "form_id", "field_id", F.col("submitted").alias("date"),
         "detractors", "passives", "promoters", "total", "NPS_ofdate")
 
 
-def nps_cumulative(scored: DataFrame) -> DataFrame:
+def nps_cumulative(scored: DataFrame, stage_to: str | None = None) -> DataFrame:
     """Running bucket counts and NPS in submission order (ties by answer id),
     per form and field id."""
-    return nps_windows(scored).select(
+    return nps_windows(scored, stage_to).select(
         "answer_id", "form_id", "field_id", F.col("submitted").alias("date"),
         "detr_cumulative", "pass_cumulative", "prom_cumulative", "totl_cumulative",
         "NPS_cumulative")
@@ -163,10 +177,10 @@ NPS_DAILY_COLUMNS = ["answer_id", "form_id", "field_name", "date", "type", "form
                      "totl_cumulative"]
 
 
-def nps_daily(scored: DataFrame, sort: bool = True) -> DataFrame:
+def nps_daily(scored: DataFrame, sort: bool = True, stage_to: str | None = None) -> DataFrame:
     """The daily NPS view: one row per scored answer with its day's NPS and the
     running NPS, sorted by form, field and time."""
-    out = nps_windows(scored).withColumn("date", F.col("submitted"))
+    out = nps_windows(scored, stage_to).withColumn("date", F.col("submitted"))
     if sort:
         out = out.orderBy("form_id", "field_id", "date", "answer_id")
     return out.select(*NPS_DAILY_COLUMNS)
@@ -197,14 +211,15 @@ def nps_watchlist(scored: DataFrame, watchlist: DataFrame) -> DataFrame:
                                        "passives", "promoters", "total")
 
 
-def nps_watch_report(scored: DataFrame, watchlist: DataFrame) -> DataFrame:
+def nps_watch_report(scored: DataFrame, watchlist: DataFrame,
+                     stage_to: str | None = None) -> DataFrame:
     """Daily NPS series of watched pairs with cumulative NPS as a percentage.
 
     Filtering before the windows is safe: a field id has one name, so whole
     window partitions are kept or dropped.
     """
     watched = scored.join(watch_pairs(watchlist), ["form_id", "field_name"], "left_semi")
-    return (nps_daily(watched)
+    return (nps_daily(watched, stage_to=stage_to)
             .withColumn("nps_cumulative_pct", F.col("NPS_cumulative") * 100)
             .select("answer_id", "form_id", "field_name", "date", "NPS_ofdate",
                     "NPS_cumulative", "totl_cumulative", "nps_cumulative_pct"))

@@ -182,10 +182,9 @@ def materialize_nps_daily(warehouse: Warehouse, target: str,
     if new_answers is not None:
         touched = new_answers.select(F.col("form").alias("form_id")).distinct()
         scored = scored.join(broadcast_if_bounded(touched), "form_id", "left_semi")
-    # The running and daily counts read their input more than once; staging
-    # the scored answers makes that one scan of answers and responses.
-    scored = stage(scored, new_work_dir(warehouse.spark, "scored"))
-    daily = nps_plans.nps_daily(scored, sort=False).select(*MATERIALIZED_NPS_COLUMNS)
+    daily = nps_plans.nps_daily(scored, sort=False,
+                                stage_to=new_work_dir(warehouse.spark, "scored")
+                                ).select(*MATERIALIZED_NPS_COLUMNS)
     # No repartition by form: a busy form would land in one task.  Each task
     # writes its own rows of every form it holds.
     (daily.write.mode("overwrite")
