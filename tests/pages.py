@@ -1,4 +1,4 @@
-"""Small landed pages built in tests."""
+"""Small landed pages built in tests; every document here is made up for the tests."""
 
 from __future__ import annotations
 

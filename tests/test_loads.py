@@ -74,6 +74,7 @@ def test_stored_rows_never_change(spark, d):
 
 
 def test_upsert_keeps_stored_submission_and_is_idempotent(spark):
+    # Stored and batch rows made up for the test.
     cols = "id string, form string, ip_address string, landed timestamp_ntz, " \
            "submitted timestamp_ntz, agent string, referer string"
     stored = spark.createDataFrame([
@@ -147,6 +148,7 @@ def test_cascade_delete(spark, d):
 
 
 def test_integrity_finds_planted_defects(spark, d):
+    # Defects made up for the test: a repeated answer, an orphan response, a missing field.
     tables = {k: read_table(spark, d, v) for k, v in STORED.items()}
     row = tables["answers"].limit(1)
     bad_answers = (tables["answers"].unionByName(row)
@@ -201,6 +203,7 @@ def test_incremental_slice_bounds(spark, d):
 
 
 def test_cascade_changes_deletes_items_and_rekeys(spark):
+    # A tiny warehouse made up for the test: form F1 with a group g1 and its child c1.
     forms = spark.createDataFrame([("F1", "a"), ("F2", "b")], "id string, title string")
     items = spark.createDataFrame([("q1", None, "F1"), ("g1", None, "F1"), ("c1", "g1", "F1"),
                                    ("q2", None, "F2")], "id string, parent_id string, form string")
