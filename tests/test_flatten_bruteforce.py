@@ -57,3 +57,29 @@ def test_reconcile_rows_left_side(spark, data_root, sf):
     got = jobs.reconcile_rows(spark, d).where("side <> 'right_only'")
     total = sum(r["n"] for r in got.where("side = 'left_only'").collect())
     assert total <= len(left)
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_item_parts_partition_form_items(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
+    hidden = rows_of_spark(jobs.items_hidden(spark, d))
+    fields = rows_of_spark(jobs.items_fields(spark, d))
+    children = rows_of_spark(jobs.items_group_children(spark, d))
+    assert_same_rows(hidden + fields + children, [tuple(r) for r in B.form_items(d)], "parts")
+    assert all(r[6] == "hidden" and r[1] is None and r[4] == r[7] for r in hidden)
+    assert all(r[1] is None and r[5] is None for r in fields)
+    assert all(r[1] is not None and r[5] is not None for r in children)
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_answer_parts_partition_answers(spark, data_root, sf):
+    d = os.path.join(data_root, sf)
+    parts = {name: rows_of_spark(getattr(jobs, name)(spark, d))
+             for name in ("answers_hidden", "answers_scalar", "answers_choice",
+                          "answers_multi_choice")}
+    every = [r for rows in parts.values() for r in rows]
+    assert_same_rows(every, [tuple(r) for r in B.answers_flatten(d)], "parts")
+    assert all(r[5] == "hidden" for r in parts["answers_hidden"])
+    assert all(r[5] not in ("hidden", "choice", "choices") for r in parts["answers_scalar"])
+    assert all(r[5] == "choice" for r in parts["answers_choice"])
+    assert all(r[5] == "choices" for r in parts["answers_multi_choice"])
