@@ -170,3 +170,12 @@ CHOICE_VALUE = T.StructType([
     T.StructField("labels", T.ArrayType(T.StringType())),
     T.StructField("other", T.StringType()),
 ])
+
+
+# Landed tables are read with these schemas, never with the files' own.
+LANDED = {
+    "form_pages": FORM_PAGES,
+    "form_defs": FORM_DEFS,
+    "response_pages": RESPONSE_PAGES,
+    "watchlist": WATCHLIST,
+}

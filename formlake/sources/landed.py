@@ -21,8 +21,16 @@ from formlake.functions.values import wall_clock
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """A table stored as ``<tables_dir>/<name>.parquet``.
+
+    Landed page tables and the watch list are read with their declared
+    schemas (``schemas.LANDED``), so a file with extra or retyped columns
+    cannot change what the jobs see.
+    """
+    reader = spark.read
+    if name in schemas.LANDED:
+        reader = reader.schema(schemas.LANDED[name])
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def scan_forms(form_pages: DataFrame) -> DataFrame:
