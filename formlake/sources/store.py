@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -92,14 +93,23 @@ class Warehouse:
         return name in self.manifest()
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table as of the latest commit; empty with ``schema`` if absent."""
+        """The table as of the latest commit; empty with its schema if absent.
+
+        An explicit ``schema`` is also used to read the files (needed for
+        tables partitioned on text columns, whose values must not be
+        type-inferred from folder names).
+        """
         paths = self.manifest().get(name, [])
-        schema = schema or schemas.TABLES.get(name)
+        fallback = schema or schemas.TABLES.get(name)
         if not paths:
-            if schema is None:
+            if fallback is None:
                 raise KeyError(f"table {name!r} is not in the warehouse")
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+            return self.spark.createDataFrame([], fallback)
+        if schema is None:
+            return self.spark.read.parquet(*paths)
+        # Each folder is its own root (possibly partitioned), read one by one.
+        return reduce(DataFrame.unionByName,
+                      [self.spark.read.schema(schema).parquet(p) for p in paths])
 
     # -- writes ------------------------------------------------------------
     def _new_folder(self, name: str, seq: int) -> str:
@@ -133,12 +143,14 @@ class Warehouse:
         self._write_manifest(seq, tables)
         return written
 
-    def compact(self, name: str, keep: int = 1) -> bool:
+    def compact(self, name: str, keep: int = 1, schema: T.StructType | None = None,
+                partition_by: list[str] | None = None) -> bool:
         """Merge the folders appended after the first ``keep`` into one folder.
 
         Insert-only loads and streams append one folder per batch; merging the
         appended folders (not the base) keeps reads fast at a cost bounded by
-        the recent appends.  Returns whether anything was merged.
+        the recent appends.  ``schema`` and ``partition_by`` describe a
+        partitioned table.  Returns whether anything was merged.
         """
         paths = self.manifest().get(name, [])
         if len(paths) <= keep + 1:
@@ -146,7 +158,13 @@ class Warehouse:
         seq, tables = self._latest_manifest()
         seq += 1
         folder = self._new_folder(name, seq)
-        self.spark.read.parquet(*paths[keep:]).write.mode("errorifexists").parquet(folder)
+        merged = (self.spark.read.parquet(*paths[keep:]) if schema is None else
+                  reduce(DataFrame.unionByName,
+                         [self.spark.read.schema(schema).parquet(p) for p in paths[keep:]]))
+        writer = merged.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
         tables[name] = paths[:keep] + [folder]
         self._write_manifest(seq, tables)
         return True

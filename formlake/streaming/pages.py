@@ -40,6 +40,58 @@ from formlake.sources.store import Warehouse, stage
 
 CANDIDATES = "stream_candidates"
 
+# One narrow row per valid document, as ``candidate_rows`` writes it; the log
+# is partitioned by form so that a micro-batch reads only its forms' rows.
+CANDIDATE_SCHEMA = T.StructType([
+    T.StructField("response_id", T.StringType()),
+    T.StructField("ord", T.StructType([
+        T.StructField("unsubmitted", T.BooleanType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("pos", T.IntegerType())])),
+    T.StructField("landed", T.TimestampNTZType()),
+    T.StructField("submitted", T.TimestampNTZType()),
+    T.StructField("numbers", T.ArrayType(T.StructType([
+        T.StructField("field", T.StringType()),
+        T.StructField("value", T.DoubleType())]))),
+    T.StructField("form", T.StringType()),
+])
+
+
+def read_candidates(warehouse: Warehouse) -> DataFrame:
+    """The candidate log, form partitions read as text."""
+    return warehouse.read(CANDIDATES, CANDIDATE_SCHEMA)
+
+
+# At most this many form ids are brought to the driver to prune the log.
+MAX_PRUNED_FORMS = 10_000
+
+
+def candidates_of_touched_forms(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Log rows of the forms that ``rows`` touch.
+
+    The log is partitioned by form.  When the touched forms are few (checked
+    before anything is collected) their ids become a literal filter that
+    skips every other form's files; otherwise a broadcast-if-small semi-join
+    filters the whole log.
+    """
+    forms = rows.select("form").distinct()
+    log = read_candidates(warehouse)
+    if forms.limit(MAX_PRUNED_FORMS + 1).count() <= MAX_PRUNED_FORMS:
+        ids = [r.form for r in forms.collect()]
+        known = [i for i in ids if i is not None]
+        cond = F.col("form").isin(known) if known else F.lit(False)
+        if len(known) < len(ids):
+            cond = cond | F.col("form").isNull()
+        return log.where(cond)
+    return log.join(broadcast_if_bounded(forms), "form", "left_semi")
+
+
+def compact_candidates(warehouse: Warehouse, compact_after: int) -> None:
+    """Merge the log's folders, keeping it partitioned by form, once there are many."""
+    if len(warehouse.manifest().get(CANDIDATES, [])) > compact_after:
+        warehouse.compact(CANDIDATES, keep=0, schema=CANDIDATE_SCHEMA, partition_by=["form"])
+
 
 def read_page_stream(spark: SparkSession, landing_dir: str, file_pattern: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -96,10 +148,12 @@ def candidate_rows(pages: DataFrame) -> DataFrame:
 
 
 def start_candidate_log(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, compact_after: int = 64) -> StreamingQuery:
     """Append each micro-batch's candidate rows to the warehouse log table."""
     def process(batch: DataFrame, epoch_id: int) -> None:
-        warehouse.commit(append={CANDIDATES: candidate_rows(batch)})
+        warehouse.commit(append={CANDIDATES: candidate_rows(batch)},
+                         partition_by={CANDIDATES: ["form"]})
+        compact_candidates(warehouse, compact_after)
 
     return _run(stream, process, checkpoint, available_now)
 
@@ -141,7 +195,8 @@ REPORT_COLUMNS = {
 
 
 def start_report_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
-                        reports: dict[str, str], available_now: bool = True) -> StreamingQuery:
+                        reports: dict[str, str], available_now: bool = True,
+                        compact_after: int = 64) -> StreamingQuery:
     """Keep report tables current from a page stream.
 
     ``reports`` maps a report name (``conversion`` or ``nps``) to its target
@@ -154,9 +209,9 @@ def start_report_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = stage(candidate_rows(batch), new_work_dir(spark, f"candidates-{epoch_id}"))
-        warehouse.commit(append={CANDIDATES: rows})
-        touched = broadcast_if_bounded(rows.select("form").distinct())
-        log = warehouse.read(CANDIDATES).join(touched, "form", "left_semi")
+        warehouse.commit(append={CANDIDATES: rows}, partition_by={CANDIDATES: ["form"]})
+        compact_candidates(warehouse, compact_after)
+        log = candidates_of_touched_forms(warehouse, rows)
         for name, target in reports.items():
             # Report rows per form are bounded (one per day or per field), so
             # one task per form writes one file per form partition.
@@ -171,7 +226,7 @@ def read_report(spark: SparkSession, name: str, target: str) -> DataFrame:
 
     The schema is declared, so the ``form`` partition values stay text.
     """
-    empty = REPORT_BUILDERS[name](spark.createDataFrame([], _CANDIDATE_SCHEMA))
+    empty = REPORT_BUILDERS[name](spark.createDataFrame([], CANDIDATE_SCHEMA))
     schema = T.StructType([f for f in empty.schema.fields if f.name != "form"]
                           + [T.StructField("form", T.StringType())])
     try:
@@ -182,12 +237,6 @@ def read_report(spark: SparkSession, name: str, target: str) -> DataFrame:
         return empty.select(*REPORT_COLUMNS[name])
 
 
-_CANDIDATE_SCHEMA = (
-    "response_id string, ord struct<unsubmitted:boolean, fetched_at:timestamp_ntz, "
-    "fetch_id:bigint, pos:int>, form string, landed timestamp_ntz, submitted timestamp_ntz, "
-    "numbers array<struct<field:string, value:double>>")
-
-
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """A fresh progress-checkpoint folder for a new streaming query."""
     return new_work_dir(spark, f"stream-{name}")
@@ -195,4 +244,4 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
 
 __all__ = ["read_page_stream", "start_sync_stream", "start_candidate_log", "candidate_rows",
            "chosen_from_log", "conversion_from_log", "nps_from_log", "start_report_stream",
-           "read_report", "stream_checkpoint", "responses_table"]
+           "read_report", "read_candidates", "stream_checkpoint", "responses_table"]

@@ -65,8 +65,8 @@ def test_stream_conversion_equals_batch_after_restart(spark, landing):
     for half in (0, 1):
         _land(root, half, watched)
         stream = ST.read_page_stream(spark, watched, max_files_per_trigger=3)
-        ST.start_candidate_log(wh, stream, checkpoint).awaitTermination()
-    log = wh.read(ST.CANDIDATES)
+        ST.start_candidate_log(wh, stream, checkpoint, compact_after=2).awaitTermination()
+    log = ST.read_candidates(wh)
     streamed = ST.conversion_from_log(log)
     responses = responses_table(choose_documents(prepared_documents(scan_responses(
         read_table(spark, d, "response_pages")))))
@@ -104,7 +104,7 @@ def test_stream_nps_equals_batch(spark, landing):
         _land(root, half, watched)
         ST.start_candidate_log(wh, ST.read_page_stream(spark, watched, max_files_per_trigger=4),
                                checkpoint).awaitTermination()
-    streamed = ST.nps_from_log(wh.read(ST.CANDIDATES))
+    streamed = ST.nps_from_log(ST.read_candidates(wh))
     from formlake.functions import nps as N
     from formlake.functions.values import numeric_value
     from formlake.operators.answers import answers_flatten
@@ -133,7 +133,7 @@ def test_report_stream_keeps_reports_current(spark, landing):
         _land(root, half, watched)
         ST.start_report_stream(wh, ST.read_page_stream(spark, watched, max_files_per_trigger=4),
                                checkpoint, targets).awaitTermination()
-    log = wh.read(ST.CANDIDATES)
+    log = ST.read_candidates(wh)
     for name, build in (("conversion", ST.conversion_from_log), ("nps", ST.nps_from_log)):
         kept = ST.read_report(spark, name, targets[name])
         whole = build(log).select(*ST.REPORT_COLUMNS[name])
