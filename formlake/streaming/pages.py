@@ -58,6 +58,16 @@ CANDIDATE_SCHEMA = T.StructType([
 ])
 
 
+def by_form(rows: DataFrame) -> DataFrame:
+    """Group a micro-batch's candidate rows by form before a form-partitioned write.
+
+    One file per form per batch instead of one per task and form; candidate
+    rows are narrow (ids, times, numbers), so even a busy form's share of one
+    micro-batch fits a task.
+    """
+    return rows.repartition("form")
+
+
 def read_candidates(warehouse: Warehouse) -> DataFrame:
     """The candidate log, form partitions read as text."""
     return warehouse.read(CANDIDATES, CANDIDATE_SCHEMA)
@@ -151,7 +161,7 @@ def start_candidate_log(warehouse: Warehouse, stream: DataFrame, checkpoint: str
                         available_now: bool = True, compact_after: int = 64) -> StreamingQuery:
     """Append each micro-batch's candidate rows to the warehouse log table."""
     def process(batch: DataFrame, epoch_id: int) -> None:
-        warehouse.commit(append={CANDIDATES: candidate_rows(batch)},
+        warehouse.commit(append={CANDIDATES: by_form(candidate_rows(batch))},
                          partition_by={CANDIDATES: ["form"]})
         compact_candidates(warehouse, compact_after)
 
@@ -209,7 +219,7 @@ def start_report_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = stage(candidate_rows(batch), new_work_dir(spark, f"candidates-{epoch_id}"))
-        warehouse.commit(append={CANDIDATES: rows}, partition_by={CANDIDATES: ["form"]})
+        warehouse.commit(append={CANDIDATES: by_form(rows)}, partition_by={CANDIDATES: ["form"]})
         compact_candidates(warehouse, compact_after)
         log = candidates_of_touched_forms(warehouse, rows)
         for name, target in reports.items():
