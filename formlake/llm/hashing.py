@@ -28,6 +28,7 @@ def byte_codes(separators) -> np.ndarray:
 
 
 SPACE_CODES = byte_codes(SPACES)
+_ALL_BYTES = np.random.default_rng(20240102).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -87,3 +88,13 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         total = total * _BASE + words[k:k + n]
     return mixed(total)
+
+
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place that has them, case kept."""
+    n = len(data)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_ALL_BYTES[data] * _table("up", _BASE, n), out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * _table("down", _INVERSE, n - size + 1))

@@ -19,7 +19,7 @@ from formlake.llm.hashing import text_blocks, word_hashes
 from formlake.llm.shared import read_documents
 
 # Whole texts per language that the model is fitted on, and their greatest length.
-FIT_TEXTS = 150
+FIT_TEXTS = 80
 FIT_LENGTH = 20_000
 # A text is labelled in stretches of this many words.
 STRETCH = 128
@@ -83,31 +83,35 @@ def _stretches(first: np.ndarray, length: int) -> np.ndarray:
     return np.where(at < first[text + 1][:, None], at, -1)
 
 
-def marginals(scores: np.ndarray, transitions: np.ndarray,
-              grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each language per word, and expected transitions, by forward-backward."""
+def marginals(scores: np.ndarray, transitions: np.ndarray, grid: np.ndarray,
+              count_moves: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each language per word by forward-backward, and, if asked for,
+    how often each language is expected to follow each."""
     k = scores.shape[1]
     local = np.exp(scores - scores.max(axis=1, keepdims=True)) + 1e-30
-    local = np.vstack([local, np.ones(k)])[grid]          # stretch, position, language
+    local = np.vstack([local, np.ones(k)])[grid.T]        # position, stretch, language
     step = np.exp(transitions)
-    forward = np.empty_like(local)
-    forward[:, 0] = local[:, 0] / local[:, 0].sum(axis=1, keepdims=True)
-    for t in range(1, grid.shape[1]):
-        f = forward[:, t - 1] @ step * local[:, t]
-        forward[:, t] = f / f.sum(axis=1, keepdims=True)
-    result, moves = np.zeros((len(scores), k)), np.zeros((k, k))
-    backward = np.ones_like(local[:, 0])
-    for t in range(grid.shape[1] - 1, -1, -1):
-        inside = grid[:, t] >= 0
-        both = forward[:, t] * backward
-        result[grid[inside, t]] = (both / both.sum(axis=1, keepdims=True))[inside]
-        ahead = local[:, t] * backward
-        if t:
-            pair = forward[:, t - 1, :, None] * step * ahead[:, None, :]
-            moves += (pair / pair.sum(axis=(1, 2), keepdims=True))[inside].sum(axis=0)
-            backward = ahead @ step.T
-            backward /= backward.sum(axis=1, keepdims=True)
-            backward[~inside] = 1.0
+    forward, backward = np.empty_like(local), np.ones_like(local)
+    forward[0] = local[0] / local[0].sum(axis=1, keepdims=True)
+    for t in range(1, len(local)):
+        np.matmul(forward[t - 1], step, out=forward[t])
+        forward[t] *= local[t]
+        forward[t] *= 1 / (forward[t] @ np.ones((k, 1)))
+    ends = grid.T < 0
+    for t in range(len(local) - 1, 0, -1):
+        ahead = (local[t] * backward[t]) @ step.T
+        ahead *= 1 / (ahead @ np.ones((k, 1)))
+        ahead[ends[t]] = 1.0
+        backward[t - 1] = ahead
+    inside = ~ends
+    both = (forward * backward)[inside]
+    result = np.empty_like(scores)
+    result[grid.T[inside]] = both / both.sum(axis=1, keepdims=True)
+    moves = np.zeros((k, k))
+    if count_moves:
+        pairs = forward[:-1, :, :, None] * step * (local * backward)[1:, :, None, :]
+        pairs = pairs[inside[1:]]
+        moves = (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
     return result, moves
 
 
@@ -142,7 +146,7 @@ def fit_tagger(texts: list[tuple[str, str]], steps: int = 30, rate: float = 0.3,
     model = Tagger(languages, np.zeros((1 << TABLE_BITS, k), np.float32), np.zeros((k, k)))
     scale, moved = np.full(model.weights.shape, 1e-6), np.full((k, k), 1e-6)
     for _ in range(steps):
-        found, moves = marginals(_emissions(words, model.weights), model.transitions, grid)
+        found, moves = marginals(_emissions(words, model.weights), model.transitions, grid, True)
         error = (gold - found) / n
         grad = -decay * model.weights.astype(np.float64)
         for c in range(k):
