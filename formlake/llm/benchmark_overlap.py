@@ -93,6 +93,25 @@ class _Items:
         return at, self.owners[found], self.places[found]
 
 
+def _batch_leaks(texts: pa.Array, items: _Items,
+                 min_coverage: float) -> Iterator[tuple[int, int, int, list]]:
+    """(row, item, covered words, tiles) of every leak in a column of texts."""
+    for row, data, offsets in text_blocks(texts):
+        words, first = word_hashes(data, offsets, WORD_CODES)
+        at, item, place = items.shared(window_hashes(words, MIN_RUN))
+        doc = np.searchsorted(first, at, "right") - 1
+        inside = at + MIN_RUN <= first[np.minimum(doc + 1, len(first) - 1)]
+        at, item, place, doc = at[inside], item[inside], place[inside], doc[inside]
+        pairs, start = np.unique(doc * len(items.ids) + item, return_inverse=True)
+        order = np.argsort(start, kind="stable")
+        for pair, own in zip(pairs.tolist(), np.split(order, np.cumsum(np.bincount(start))[:-1])):
+            d, i = divmod(pair, len(items.ids))
+            tiles = greedy_tiles(at[own] - first[d], place[own])
+            covered = sum(t[2] for t in tiles)
+            if covered >= min_coverage * items.sizes[i]:
+                yield row + d, i, covered, tiles
+
+
 def _leaks(batches: Iterator[pa.RecordBatch], items: _Items,
            min_coverage: float) -> Iterator[pa.RecordBatch]:
     run_type = pa.list_(pa.struct([("doc_word", pa.int32()), ("item_word", pa.int32()),
@@ -100,27 +119,34 @@ def _leaks(batches: Iterator[pa.RecordBatch], items: _Items,
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("item_words", pa.int32()),
                         ("covered_words", pa.int32()), ("runs", run_type)])
     for batch in batches:
-        rows = []
-        for row, data, offsets in text_blocks(batch["text"]):
-            words, first = word_hashes(data, offsets, WORD_CODES)
-            at, item, place = items.shared(window_hashes(words, MIN_RUN))
-            doc = np.searchsorted(first, at, "right") - 1
-            inside = at + MIN_RUN <= first[np.minimum(doc + 1, len(first) - 1)]
-            at, item, place, doc = at[inside], item[inside], place[inside], doc[inside]
-            pairs, start = np.unique(doc * len(items.ids) + item, return_inverse=True)
-            order = np.argsort(start, kind="stable")
-            for pair, own in zip(pairs.tolist(), np.split(order, np.cumsum(np.bincount(start))[:-1])):
-                d, i = divmod(pair, len(items.ids))
-                tiles = greedy_tiles(at[own] - first[d], place[own])
-                covered = sum(t[2] for t in tiles)
-                if covered >= min_coverage * items.sizes[i]:
-                    rows.append({"doc_id": batch["doc_id"][row + d].as_py(), "item_id": items.ids[i],
-                                 "item_words": items.sizes[i], "covered_words": covered,
-                                 "runs": [dict(zip(("doc_word", "item_word", "length"), t)) for t in tiles]})
+        rows = [{"doc_id": batch["doc_id"][row].as_py(), "item_id": items.ids[i],
+                 "item_words": items.sizes[i], "covered_words": covered,
+                 "runs": [dict(zip(("doc_word", "item_word", "length"), t)) for t in tiles]}
+                for row, i, covered, tiles in _batch_leaks(batch["text"], items, min_coverage)]
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
+def _clean_rows(batches: Iterator[pa.RecordBatch], items: _Items,
+                min_coverage: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = np.ones(batch.num_rows, bool)
+        keep[[row for row, *_ in _batch_leaks(batch["text"], items, min_coverage)]] = False
+        yield batch.filter(pa.array(keep))
+
+
+def _benchmark_parts(benchmark: DataFrame, pass_bytes: int) -> Iterator[list]:
+    """The benchmark's rows in parts of about ``pass_bytes``, cut by hash."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(
+        "text is not null")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + total // pass_bytes
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    for k in range(parts):
+        if rows := items.filter(part == k).collect():
+            yield rows
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE,
                pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Every (document, item) whose common runs cover enough of the item's words.
@@ -132,25 +158,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_
     each searched in a pass of its own, so any size of it is searched whole.
     No shuffle of documents.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(
-        "text is not null")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + total // pass_bytes
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     spark, found = docs.sparkSession, None
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    for k in range(parts):
-        rows = items.filter(part == k).collect()
-        if not rows:
-            continue
+    for rows in _benchmark_parts(benchmark, pass_bytes):
         leaks = narrow.mapInArrow(
             lambda batches, rows=rows: _leaks(batches, _Items(rows), min_coverage), LEAK_SCHEMA)
         found = leaks if found is None else found.unionByName(leaks)
     if found is None:
-        return spark.createDataFrame([], LEAK_SCHEMA + ", coverage double")
+        found = spark.createDataFrame([], LEAK_SCHEMA)
     return found.withColumn("coverage", F.col("covered_words") / F.col("item_words"))
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE,
+                  pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """``docs`` without the rows that ``find_leaks`` would report."""
+    for rows in _benchmark_parts(benchmark, pass_bytes):
+        docs = docs.mapInArrow(
+            lambda batches, rows=rows: _clean_rows(batches, _Items(rows), min_coverage), docs.schema)
+    return docs
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents that contain a benchmark item, with the item and its coverage."""
     return find_leaks(read_documents(spark, tables_dir),

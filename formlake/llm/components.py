@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.llm.shared import staged
@@ -36,3 +38,39 @@ def connected_groups(links: DataFrame) -> DataFrame:
             F.when(F.col("component") == F.col("_least"), F.col("node"))
             .otherwise(F.col("component")).alias("node"), F.col("_least").alias("component"))
         edges = staged(lower.distinct(), "links")
+
+
+def in_several(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The rows whose ``key`` comes with more than one ``value``."""
+    together = Window.partitionBy(key)
+    return (rows.withColumns({"_low": F.min(value).over(together), "_high": F.max(value).over(together)})
+            .filter("_low < _high").drop("_low", "_high"))
+
+
+def grow_links(links: DataFrame, buckets: Callable[[DataFrame], DataFrame],
+               fits: Callable[[Column, Column], Column],
+               verify: Callable[[DataFrame], DataFrame], leader_rounds: int = 2) -> DataFrame:
+    """Links that connect the same groups as all similar pairs within buckets do.
+
+    ``buckets`` adds to ``groups`` (``node``, ``component``) what it needs and
+    returns rows ``token``, ``node``, ``facts``, ``component``; nodes under one
+    token may be similar.  ``fits`` compares the facts of two nodes, ``verify``
+    keeps the similar ones of pairs ``a``, ``b``.
+
+    Nodes under one token are first compared with a common leader.  Those found
+    similar are connected, so only pairs from components that are still apart
+    have to be compared in the end; no pair inside a component is made.
+    """
+    for turn in range(leader_rounds + 1):
+        apart = staged(in_several(buckets(connected_groups(links)), "token", "component"), "apart")
+        if turn < leader_rounds:
+            place = F.struct(F.xxhash64("component", F.lit(turn)), "node", "facts", "component")
+            pairs = (apart.withColumn("_o", F.min(place).over(Window.partitionBy("token")))
+                     .filter("component != _o.component"))
+        else:
+            other = apart.select("token", F.struct("node", "facts", "component").alias("_o"))
+            pairs = apart.join(other, "token").filter("component < _o.component")
+        pairs = pairs.filter(fits(F.col("facts"), F.col("_o.facts"))).select(
+            F.least("node", "_o.node").alias("a"), F.greatest("node", "_o.node").alias("b"))
+        links = links.union(verify(pairs.distinct()))
+    return links

@@ -153,6 +153,12 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ones; a null id is scored and never learned from; without any positive
     every score is 0.5; repeated rows are scored one by one.
     """
+    featured, model = _fitted(docs, labels)
+    return featured.select("*", quality_score(model).alias("score")).select(
+        "doc_id", "held_out", "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+
+
+def _fitted(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict]:
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2,
                           F.lit(False))
     featured = staged(with_features(docs, ["doc_id"]), "quality-features").withColumn(
@@ -160,9 +166,20 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("positive"))
     learned = (featured.filter("not held_out and doc_id is not null")
                .join(good, "doc_id", "left"))
-    model = fit_quality(learned)
-    return featured.select("*", quality_score(model).alias("score")).select(
-        "doc_id", "held_out", "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+    return featured, fit_quality(learned)
+
+
+def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose score reaches ``ACCEPT``, with all their columns.
+
+    Learns and scores as ``score_documents`` does; without any positive label
+    nothing can be judged and every document stays.
+    """
+    _, model = _fitted(docs, labels)
+    if not any(model["weights"]):
+        return docs
+    rows = with_features(docs.select(F.struct("*").alias("_row"), "text"), ["_row"])
+    return rows.filter(quality_score(model) >= ACCEPT).select("_row.*")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formlake.llm.components import connected_groups
+from formlake.llm.components import connected_groups, grow_links
 from formlake.llm.hashing import text_blocks, window_hashes, word_hashes
 from formlake.llm.shared import read_documents, small_side, staged
 
@@ -24,8 +24,6 @@ MIN_PERCENT = 80
 # Shingles whose hash lies in this lowest share of all hashes are counted.
 COUNTED_SHARE = 0.4
 _COUNTED = int(COUNTED_SHARE * (1 << 63))
-# Leaders that a shingle's documents are compared with before all pairs are.
-LEADER_ROUNDS = 2
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -127,64 +125,37 @@ def _rare_prefixes(docs: DataFrame, summary: DataFrame, percent: int) -> DataFra
     rarest = Window.partitionBy("doc_id").orderBy(
         F.when(F.col("token") < _COUNTED, F.col("_docs")).otherwise(F.lit(1 << 40)), "token")
     return (shared.join(wanted, "doc_id").withColumn("_rank", F.row_number().over(rarest))
-            .filter("_rank <= _need").select("token", "doc_id", "n", "_texts"))
+            .filter("_rank <= _need")
+            .select("token", "doc_id", F.when(F.col("_texts") == 1, F.col("n")).alias("n")))
 
 
 def similar_links(docs: DataFrame, summary: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect the same groups as all similar pairs do.
-
-    Documents under one shingle are first compared with a common leader.  Those
-    found similar are connected, so only pairs from groups that are still apart
-    have to be compared after that; no pair inside a connected group is made.
-    """
+    """Links ``a``, ``b`` that connect the same groups as all similar pairs do."""
     prefixes = staged(_rare_prefixes(docs, summary, percent), "rare-prefixes")
     # Documents with the same prefix and size stand behind the smallest of them.
-    alike = (prefixes.groupBy("doc_id").agg(
-        F.max("n").alias("n"), F.max("_texts").alias("_texts"), F.count(F.lit(1)).alias("_k"),
-        F.sum(F.xxhash64("token").cast("decimal(38,0)")).alias("_mark"))
-        .withColumn("_mark", F.when(F.col("_texts") > 1, F.col("doc_id").cast("decimal(38,0)"))
-                    .otherwise(F.col("_mark"))))
+    mark = F.sum(F.xxhash64("token").cast("decimal(38,0)"))
+    alike = prefixes.groupBy("doc_id").agg(
+        F.max("n").alias("n"), F.count(F.lit(1)).alias("_k"), mark.alias("_mark"))
     members = staged(alike.select("doc_id", "n", F.min("doc_id").over(
-        Window.partitionBy("n", "_k", "_mark", "_texts")).alias("group")), "prefix-groups")
-    buckets = staged(prefixes.join(members.filter("doc_id = group").select("group"),
-                                   F.col("doc_id") == F.col("group"))
-                     .select("token", "group", "n", "_texts"), "prefix-buckets")
+        Window.partitionBy(F.coalesce("n", -F.col("doc_id") - 1), "_k", "_mark")).alias("group")), "prefix-groups")
+    groups = prefixes.select("token", F.col("doc_id").alias("group")).join(
+        members.filter("doc_id = group").select("group"), "group")
+    tokens = staged(groups, "prefix-buckets")
     texts = staged(docs.join(small_side(members.select("doc_id"), 16), "doc_id", "left_semi"), "candidate-texts")
 
-    def fits(a: str, b: str):
-        """Sets of too different size cannot be similar; ids with several texts always pass."""
-        return F.expr(f"{a} * 100 >= {percent} * {b} and {b} * 100 >= {percent} * {a}")
+    def buckets(components: DataFrame) -> DataFrame:
+        placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        return tokens.join(placed, "group").select(
+            "token", F.col("doc_id").alias("node"), F.col("n").alias("facts"),
+            F.coalesce("component", "doc_id").alias("component"))
+
+    def fits(n: Column, m: Column) -> Column:
+        """Sets of too different size cannot be similar; ids with several texts have no size."""
+        return F.coalesce((n * 100 >= m * percent) & (m * 100 >= n * percent), F.lit(True))
 
     links = verified(members.filter("doc_id != group").select(
         F.col("group").alias("a"), F.col("doc_id").alias("b")), texts, percent)
-    for turn in range(LEADER_ROUNDS + 1):
-        apart = _apart(buckets, members, links)
-        if turn < LEADER_ROUNDS:
-            place = F.struct(F.xxhash64("component", F.lit(turn)), "doc_id", "n", "component")
-            leader = F.min(place).over(Window.partitionBy("token"))
-            pairs = (apart.withColumn("_l", leader).filter("component != _l.component")
-                     .filter(fits("n", "_l.n"))
-                     .select(F.least("doc_id", "_l.doc_id").alias("a"),
-                             F.greatest("doc_id", "_l.doc_id").alias("b")))
-        else:
-            other = apart.select("token", *[F.col(c).alias(f"_{c}") for c in ("doc_id", "n", "component")])
-            pairs = (apart.join(other, "token").filter("component < _component").filter(fits("n", "_n"))
-                     .select(F.least("doc_id", "_doc_id").alias("a"),
-                             F.greatest("doc_id", "_doc_id").alias("b")))
-        links = links.union(verified(pairs.distinct(), texts, percent))
-    return links
-
-
-def _apart(buckets: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows ``token``, ``doc_id``, ``n``, ``component`` of shingles that join several components."""
-    known = connected_groups(links).withColumnRenamed("node", "doc_id")
-    placed = members.join(known, "doc_id", "left").select(
-        "doc_id", "group", F.coalesce("component", "doc_id").alias("component"))
-    rows = buckets.drop("_texts").join(placed, "group").select("token", "doc_id", "n", "component")
-    together = Window.partitionBy("token")
-    return staged(rows.withColumns({"_low": F.min("component").over(together),
-                                    "_high": F.max("component").over(together)})
-                  .filter("_low < _high").drop("_low", "_high"), "apart")
+    return grow_links(links, buckets, fits, lambda pairs: verified(pairs, texts, percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
