@@ -131,11 +131,19 @@ def latest_visits(spark, d):
 
 
 def conversion_watch_report(spark, d):
-    """Overall conversion of each watched form (daily, weekly and statistics
-    are computed for the same forms)."""
+    """Overall conversion of each watched form, stored in one commit with the
+    daily and weekly series and the time statistics of the same forms."""
     report = C.conversion_watch_report(_t(spark, d, "stored_responses"),
                                        _t(spark, d, "stored_forms"), _t(spark, d, "watchlist"))
-    return report["overall"].drop("mean_time_text")
+    wh = Warehouse(spark, new_work_dir(spark, "watch-report"))
+    wh.commit(overwrite={f"watch_{name}": frame for name, frame in report.items()})
+    return wh.read("watch_overall").drop("mean_time_text")
+
+
+def conversion_watch_series(spark, d):
+    """Daily and weekly conversion series of the watched forms."""
+    return C.conversion_watch_series(_t(spark, d, "stored_responses"),
+                                     _t(spark, d, "stored_forms"), _t(spark, d, "watchlist"))
 
 
 # -- scans and flattening -----------------------------------------------------
@@ -180,7 +188,9 @@ def form_items(spark, d):
 
 
 def scan_responses(spark, d):
-    """One row per response document of every landed page."""
+    """One row per response document of every landed page; what cannot be loaded
+    is recorded in a quarantine table first."""
+    quarantine_response_docs(spark, d)
     return landed.scan_responses_view(_t(spark, d, "response_pages"))
 
 
@@ -339,7 +349,8 @@ def materialize_nps_daily(spark, d):
 
 
 def _page_stream(spark, d):
-    return ST.read_page_stream(spark, d, "response_pages.parquet")
+    # As a pattern, the path is watched whether it is one file or a folder of parts.
+    return ST.read_page_stream(spark, f"{d.rstrip('/')}/response_pages.parque[t]")
 
 
 def sync_stream(spark, d):

@@ -87,7 +87,7 @@ def candidates_of_touched_forms(warehouse: Warehouse, rows: DataFrame) -> DataFr
     """
     forms = rows.select("form").distinct()
     log = read_candidates(warehouse)
-    if forms.limit(MAX_PRUNED_FORMS + 1).count() <= MAX_PRUNED_FORMS:
+    if forms.count() <= MAX_PRUNED_FORMS:
         ids = [r.form for r in forms.collect()]
         known = [i for i in ids if i is not None]
         cond = F.col("form").isin(known) if known else F.lit(False)
@@ -105,7 +105,11 @@ def compact_candidates(warehouse: Warehouse, compact_after: int) -> None:
 
 def read_page_stream(spark: SparkSession, landing_dir: str, file_pattern: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed response-page files of ``landing_dir`` as a stream (declared schema)."""
+    """Landed response-page files of ``landing_dir`` as a stream (declared schema).
+
+    ``landing_dir`` may be a path pattern; ``file_pattern`` applies to the names
+    of the files found there.
+    """
     reader = (spark.readStream.schema(schemas.RESPONSE_PAGES)
               .option("pathGlobFilter", file_pattern))
     if max_files_per_trigger:
