@@ -78,6 +78,22 @@ def unescape_surrogate_pairs(text: Column) -> Column:
         pairs, text, lambda acc, p: F.replace(acc, p, decoded(p)))).otherwise(text)
 
 
+def numbers_in_objects(text: Column) -> Column:
+    """Give the numbers of an object's JSON text their shortest round-trip form.
+
+    The text is cut into quoted strings, which stay as they are, and the rest.
+    """
+    parts = F.regexp_extract_all(text, F.lit(r'("(?:[^"\\]|\\.)*"|[^"]+)'), 1)
+    number = r"-?[0-9]\.[0-9]+E-?[0-9]+"
+
+    def canonical(part: Column) -> Column:
+        found = F.array_distinct(F.regexp_extract_all(part, F.lit(f"({number})"), 1))
+        return F.when(part.startswith('"'), part).otherwise(F.aggregate(
+            found, part, lambda acc, n: F.replace(acc, n, python_number_text(n))))
+
+    return F.when(text.rlike(number), F.array_join(F.transform(parts, canonical), "")).otherwise(text)
+
+
 def answer_text(answer_type: Column, raw: Column) -> Column:
     """The stored text of a non-choice answer value.
 
@@ -89,7 +105,8 @@ def answer_text(answer_type: Column, raw: Column) -> Column:
     return (F.when((answer_type == "boolean") & (raw == "true"), F.lit("True"))
             .when((answer_type == "boolean") & (raw == "false"), F.lit("False"))
             .when(answer_type == "number", python_number_text(raw))
-            .when(raw.startswith("{") | raw.startswith("["), unescape_surrogate_pairs(raw))
+            .when(raw.startswith("{") | raw.startswith("["),
+                  numbers_in_objects(unescape_surrogate_pairs(raw)))
             .otherwise(raw))
 
 

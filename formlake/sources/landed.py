@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formlake import schemas
 from formlake.functions.frames import spread_small_input
@@ -79,9 +80,9 @@ def scan_responses(response_pages: DataFrame) -> DataFrame:
     Failed pages (``items`` NULL) give no rows here; see
     ``operators.quality.quarantine_response_docs``.  ``pos`` is the document's
     index in its page.  ``parsed`` holds the document read with
-    ``schemas.RESPONSE_DOC``; ``valid`` is true when the document is a JSON
-    object with ``response_id`` and ``landed_at``.  Repeated documents stay
-    repeated.
+    ``schemas.RESPONSE_DOC``; ``valid`` is true when the document is one JSON
+    object, with nothing after it, that has ``response_id`` and ``landed_at`` as
+    strings.  Repeated documents stay repeated.
 
     Each document is parsed once, inside the page row before it is exploded,
     so that filters on the parsed members cannot be pushed below the parse
@@ -89,16 +90,38 @@ def scan_responses(response_pages: DataFrame) -> DataFrame:
     """
     pages = spread_small_input(response_pages.where(F.col("items").isNotNull()))
     entries = F.transform("items", lambda doc, i: F.struct(
-        i.alias("pos"), doc.alias("doc"), F.from_json(doc, schemas.RESPONSE_DOC).alias("parsed")))
+        i.alias("pos"), doc.alias("doc"), only_object(doc, schemas.RESPONSE_DOC).alias("parsed")))
     docs = pages.select("fetch_id", "form", "completed",
                         F.col("since").cast("timestamp_ntz").alias("since"),
                         F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
                         F.inline(entries))
-    return docs.withColumn("valid", F.coalesce(F.col("parsed.response_id").isNotNull()
-                                               & F.col("parsed.landed_at").isNotNull(),
+    return docs.withColumn("valid", F.coalesce(_is_text("response_id") & _is_text("landed_at"),
                                                F.lit(False)))
 
 
+def only_object(doc: Column, schema: T.DataType | str) -> Column:
+    """The document read with ``schema``; NULL unless it is exactly one JSON object.
+
+    Read alone, an object followed by other text would pass; read as the only
+    element of a list it does not.
+    """
+    kind = schema if isinstance(schema, str) else schema.simpleString()
+    found = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), f"array<{kind}>")
+    return F.when(F.size(found) == 1, found[0])
+
+
+def _is_text(member: str) -> Column:
+    """True if a member of ``parsed`` was a JSON string.
+
+    Reading turns other values into text, so text that could be one of those is
+    looked up in the document again.
+    """
+    value = F.col(f"parsed.{member}")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json("doc"), f"$.{member}", "variant"))
+    return F.when(value.rlike(r"^(-?[0-9.]+([eE][+-]?[0-9]+)?|true|false|[{\[].*)$"),
+                  kind == "STRING").otherwise(value.isNotNull())
+
+
 def scan_responses_view(response_pages: DataFrame) -> DataFrame:
     """``scan_responses`` with only the page context, the raw document and ``valid``."""
     return scan_responses(response_pages).select(
