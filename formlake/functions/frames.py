@@ -6,31 +6,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dimension sides (forms, items, watch lists, per-day summaries) are broadcast
-# only after this many rows have been proven to be the whole side.
+# only after the whole side has proved to have at most so many rows and bytes.
 DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
+
+def is_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+               max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    Counts rows and text bytes in every task; only the sums travel.
+    """
+    text = sum((F.coalesce(F.octet_length(f"`{c}`"), F.lit(0)) for c, kind in df.dtypes
+                if kind in ("string", "binary")), F.lit(8 * len(df.columns)))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(text), F.lit(0))).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only when ``is_bounded`` proves it small.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever the
-    side's size.  A larger side is returned unmarked and joins by shuffle (AQE
-    may still switch it to a broadcast from runtime statistics).
+    A larger side is returned unmarked and joins by shuffle (AQE may still
+    switch it to a broadcast from runtime statistics).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
+# A scan of fewer splits than this counts as small, however many cores there are.
+SMALL_INPUT_SPLITS = 32
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over at least the session's default parallelism.
+    """Spread a small scan over the session's cores.
 
-    A large table is read in many splits and passes through unchanged.  A
+    A table read in ``SMALL_INPUT_SPLITS`` or more splits passes through unchanged.  A
     small one may arrive in a few row groups; when the work per row is heavy
     (parsing JSON documents), a round-robin repartition lets every core work.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_INPUT_SPLITS):
         return df.repartition(cores)
     return df
 
@@ -71,14 +85,14 @@ def segmented_running_sums(df: DataFrame, keys: list[str], order: list, cols: li
     order), so a heavy key is spread over many window tasks, each bounded by
     one segment.  Returns ``(rows, totals)``: ``rows`` is ``df`` with ``_seg``
     and ``<col>_w`` (running sum inside the segment); ``totals`` has one row per
-    (key, segment) with ``<col>_t``.  Both come from the same shuffle.
-    ``order`` must be total within a key.
+    (key, segment) with ``<col>_t``.
+    Totals are summed before their shuffle.  ``order`` must be total within a key.
     """
     seg = df.withColumn("_seg", segment)
     within = Window.partitionBy(*keys, "_seg").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     rows = seg.select("*", *[F.sum(c).over(within).alias(c + "_w") for c in cols])
-    totals = rows.groupBy(*keys, "_seg").agg(*[F.max(c + "_w").alias(c + "_t") for c in cols])
+    totals = seg.groupBy(*keys, "_seg").agg(*[F.sum(c).alias(c + "_t") for c in cols])
     return rows, totals
 
 

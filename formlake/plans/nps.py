@@ -157,9 +157,13 @@ def nps_windows(scored: DataFrame, stage_to: str | None = None) -> DataFrame:
 def nps_of_day(scored: DataFrame, stage_to: str | None = None) -> DataFrame:
     """On every scored answer, the bucket counts and NPS of its submission day,
     per form and field id."""
-    return nps_windows(scored, stage_to).select(
-        "answer_id", "form_id", "field_id", F.col("submitted").alias("date"),
-        "detractors", "passives", "promoters", "total", "NPS_ofdate")
+    rows = _flags(_staged(scored, stage_to))
+    keys = ["form_id", "field_id", "_day"]
+    names = dict(zip(_FLAG_COLS, ("detractors", "passives", "promoters", "total")))
+    days = rows.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(name) for c, name in names.items()])
+    return rows.select(*keys, "answer_id", F.col("submitted").alias("date")).join(days, keys).select(
+        "answer_id", "form_id", "field_id", "date", *names.values(),
+        N.nps(F.col("promoters"), F.col("detractors"), F.col("total")).alias("NPS_ofdate"))
 
 
 def nps_cumulative(scored: DataFrame, stage_to: str | None = None) -> DataFrame:

@@ -24,7 +24,8 @@ from formlake.operators.conform import conform_schema
 from formlake.operators.forms import forms_flatten, forms_workspace
 from formlake.operators.items import form_items
 from formlake.operators.load import (cursor_values, incremental_slice, initial_options,
-                                     latest_landing, new_rows, sync_checkpoint, sync_log_row)
+                                     latest_landing, new_rows, one_per_id, sync_checkpoint,
+                                     sync_log_row)
 from formlake.operators.responses import (RESPONSE_COLUMNS, choose_documents,
                                           prepared_documents, responses_table)
 from formlake.plans import nps as nps_plans
@@ -101,6 +102,7 @@ def sync_run(spark: SparkSession, warehouse: Warehouse, form_pages: DataFrame,
         run_id = log.count() + 1
         warehouse.commit(overwrite={"options": options},
                          append={"synclog": sync_log_row(spark, run_id, started, counts)})
+        refresh_views(warehouse)
     row = [counts[n] for n in WAREHOUSE_TABLES] + [inserted[n] for n in WAREHOUSE_TABLES]
     return spark.createDataFrame(
         [tuple(row)],
@@ -118,7 +120,10 @@ def snapshot_reload(spark: SparkSession, warehouse: Warehouse, form_pages: DataF
     """
     batch = extract(form_pages, form_defs, response_pages, None, scheme,
                     new_work_dir(spark, "extract"))
+    # Two forms may list a field with the same id; one of them stays, as in a sync.
+    batch["form_items"] = one_per_id(batch["form_items"]).select(*batch["form_items"].columns)
     written = warehouse.commit(overwrite=batch)
+    refresh_views(warehouse)
     parts = [spark.read.parquet(written[name]).agg(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("id").alias("distinct_ids")) for name in WAREHOUSE_TABLES]
@@ -134,7 +139,8 @@ def publish_tables(spark: SparkSession, warehouse: Warehouse, prefix: str = "")
 
     Views: ``<prefix><table>`` for the six tables, ``<prefix>super_answers``,
     ``<prefix>nps``, ``<prefix>nps_daily`` and the alias ``nps_daily_mv``.
-    Returns (name, kind, columns) of what was published.
+    Later syncs into ``warehouse`` keep the views current.  Returns (name, kind,
+    columns) of what was published.
     """
     missing = {name: spark.createDataFrame([], schema)
                for name, schema in schemas.TABLES.items() if not warehouse.has(name)}
@@ -142,6 +148,18 @@ def publish_tables(spark: SparkSession, warehouse: Warehouse, prefix: str = "")
         missing["options"] = initial_options(spark)
     if missing:
         warehouse.commit(overwrite=missing)
+    warehouse.published_as = prefix
+    return refresh_views(warehouse)
+
+
+def refresh_views(warehouse: Warehouse) -> DataFrame | None:
+    """Point the published views at the warehouse's latest rows, if any were published.
+
+    Syncs and reloads call this after their last commit.
+    """
+    spark, prefix = warehouse.spark, warehouse.published_as
+    if prefix is None:
+        return None
     published = []
     tables = {name: conform_schema(warehouse.read(name), name) for name in schemas.TABLES}
     for name, df in tables.items():
@@ -174,7 +192,8 @@ def materialize_nps_daily(warehouse: Warehouse, target: str,
     Without ``new_answers`` every form is written.  With a batch of new
     answers only the forms it touches are recomputed (the semi-join runs
     before the windows) and only their partitions are overwritten; other
-    forms' files stay untouched.  Returns the stored rows.
+    forms' files stay untouched.  A touched form without rows keeps a marker
+    row without an answer, which readers skip.  Returns the stored rows.
     """
     tables = {name: warehouse.read(name) for name in WAREHOUSE_TABLES}
     scored = nps_plans.scored_answers(tables["answers"], tables["responses"],
@@ -185,12 +204,15 @@ def materialize_nps_daily(warehouse: Warehouse, target: str,
     daily = nps_plans.nps_daily(scored, sort=False,
                                 stage_to=new_work_dir(warehouse.spark, "scored")
                                 ).select(*MATERIALIZED_NPS_COLUMNS)
-    # No repartition by form: a busy form would land in one task.  Each task
-    # writes its own rows of every form it holds.
-    (daily.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("form_id").parquet(target))
+    if new_answers is not None:
+        empty = touched.join(scored.select("form_id").distinct(), "form_id", "left_anti")
+        daily = daily.unionByName(empty, allowMissingColumns=True)
+    # Rebalancing merges small forms into few files and splits busy ones.
+    (daily.hint("rebalance", "form_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if new_answers is None else "dynamic")
+     .partitionBy("form_id").parquet(target))
     # Declared schema: partition values (form ids) stay text, never inferred.
     schema = T.StructType([f for f in daily.schema.fields if f.name != "form_id"]
                           + [T.StructField("form_id", T.StringType())])
     stored = warehouse.spark.read.schema(schema).parquet(target)
-    return stored.select(*MATERIALIZED_NPS_COLUMNS)
+    return stored.where("answer_id is not null").select(*MATERIALIZED_NPS_COLUMNS)

@@ -33,6 +33,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.published_as: str | None = None  # prefix of the SQL views over it, once published
         self._cache: tuple[str, int, dict[str, list[str]]] | None = None
 
     # -- manifests -------------------------------------------------------
