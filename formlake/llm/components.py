@@ -54,17 +54,19 @@ def grow_links(links: DataFrame, buckets: Callable[[DataFrame], DataFrame],
 
     ``buckets`` adds to ``groups`` (``node``, ``component``) what it needs and
     returns rows ``token``, ``node``, ``facts``, ``component``; nodes under one
-    token may be similar.  ``fits`` compares the facts of two nodes, ``verify``
-    keeps the similar ones of pairs ``a``, ``b``.
+    token may be similar.  ``fits`` compares the facts of two nodes and may only
+    refuse pairs that cannot be similar; ``verify`` keeps the similar ones of
+    pairs ``a``, ``b``.
 
-    Nodes under one token are first compared with a common leader.  Those found
+    Nodes under one token are first compared with a common leader, the one with
+    the smallest ``facts.lead``: the likely origin of the others.  Those found
     similar are connected, so only pairs from components that are still apart
     have to be compared in the end; no pair inside a component is made.
     """
     for turn in range(leader_rounds + 1):
         apart = staged(in_several(buckets(connected_groups(links)), "token", "component"), "apart")
         if turn < leader_rounds:
-            place = F.struct(F.xxhash64("component", F.lit(turn)), "node", "facts", "component")
+            place = F.struct("facts.lead", F.xxhash64("component", F.lit(turn)), "node", "facts", "component")
             pairs = (apart.withColumn("_o", F.min(place).over(Window.partitionBy("token")))
                      .filter("component != _o.component"))
         else:

@@ -23,6 +23,8 @@ MIN_BYTES = 50
 ANCHOR_BYTES = 16
 # Strings compared at once; a group under one anchor is never cut.
 GROUP_BYTES = 4 << 20
+# Stands for a null id, after all others.
+_NO_ID = (1 << 63) - 1
 
 
 def string_anchors(data: np.ndarray, offsets: np.ndarray,
@@ -180,11 +182,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     if min_bytes < 2 * ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * ANCHOR_BYTES}")
     text = F.coalesce("text", F.lit(""))
+    # Both joins below read the same three columns, so the texts are shuffled once.
     keyed = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_order"),
+        text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_order"),
         F.xxhash64("doc_id", text).alias("_key"))
-    anchors = keyed.select("text", "_order", "_key").mapInArrow(
+    anchors = keyed.mapInArrow(
         lambda b: _all_anchors(b, min_bytes), "anchor long, _order long, _key long")
     together = Window.partitionBy("anchor")
     shared = staged(anchors.withColumns({"_low": F.min("_order").over(together),
@@ -199,7 +201,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                           "_order long, _key long, start long, end long")
               .groupBy("_order", "_key")
               .agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
-    return (keyed.join(ranges, ["_order", "_key"], "left").select("doc_id", "text", "ranges")
+    return (keyed.join(ranges, ["_order", "_key"], "left")
+            .select(F.nullif("_order", F.lit(_NO_ID)).alias("doc_id"), "text", "ranges")
             .mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long"))
 
 

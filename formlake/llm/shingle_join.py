@@ -24,6 +24,9 @@ MIN_PERCENT = 80
 # Shingles whose hash lies in this lowest share of all hashes are counted.
 COUNTED_SHARE = 0.4
 _COUNTED = int(COUNTED_SHARE * (1 << 63))
+# 64-bit parts of a set's parity bits.
+PARTS = 16
+_BITS = [f"bits{i}" for i in range(PARTS)]
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -49,13 +52,23 @@ def _emitted(own: np.ndarray, percent: int) -> int:
     return max(int(np.searchsorted(own, _COUNTED)), min(len(own), prefix_length(len(own), percent)))
 
 
+def parity_bits(own: np.ndarray) -> np.ndarray:
+    """Shingles dealt over 1,024 places, each holding the parity of its number.
+
+    Two sets differ in at least as many shingles as their bits differ in places.
+    """
+    odd = np.bincount(own & (64 * PARTS - 1), minlength=64 * PARTS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [(len(own), _emitted(own, percent), int(np.bitwise_xor.reduce(own)) if len(own) else 0,
-                 int(own.sum())) for _, own in shingle_sets(batch["text"])]
+                 int(own.sum()), *parity_bits(own).tolist()) for _, own in shingle_sets(batch["text"])]
+        columns = zip(*rows) if rows else [[]] * (4 + PARTS)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *(pa.array(c, pa.int64()) for c in zip(*rows))],
-            names=["doc_id", "n_shingles", "emitted", "mark_a", "mark_b"]) if rows else batch.slice(0, 0)
+            [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns)],
+            names=["doc_id", "n_shingles", "emitted", "mark_a", "mark_b", *_BITS])
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -99,8 +112,8 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int = MIN_PERCENT) ->
                   .distinct(), "similar-pairs")
 
 
-def _rare_prefixes(docs: DataFrame, summary: DataFrame, percent: int) -> DataFrame:
-    """``token``, ``doc_id``, ``n``: each document's prefix, without unshared shingles.
+def _rare_prefixes(docs: DataFrame, summary: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's prefix without unshared shingles, and facts on each such document.
 
     The order is by number of documents, then by hash; shingles outside the
     counted share come last.  A document with a full prefix of shingles that
@@ -115,29 +128,33 @@ def _rare_prefixes(docs: DataFrame, summary: DataFrame, percent: int) -> DataFra
     # An id with several texts keeps all its shared shingles.
     sizes = summary.groupBy("doc_id").agg(
         F.max("n_shingles").alias("n"), F.max("emitted").alias("_emitted"),
-        F.count(F.lit(1)).alias("_texts"))
+        F.count(F.lit(1)).alias("_texts"), *[F.max(b).alias(b) for b in _BITS])
     found = shared.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_shared"))
     n = F.col("n")
     prefix = n - F.ceil(n * percent / 100) + 1
     need = F.when(F.col("_texts") > 1, F.lit(1 << 40)).otherwise(
         prefix - (F.col("_emitted") - F.col("_shared")))
-    wanted = found.join(sizes, "doc_id").select("doc_id", "n", "_texts", need.alias("_need")).filter("_need > 0")
+    # Sets with few shingles of their own come first as leaders; several texts have no one size.
+    facts = F.struct((F.col("_emitted") - F.col("_shared")).alias("lead"),
+                     F.when(F.col("_texts") == 1, n).alias("n"), *_BITS)
+    wanted = staged(found.join(sizes, "doc_id").select("doc_id", facts.alias("facts"), need.alias("_need"))
+                    .filter("_need > 0"), "sets-with-shared-prefix")
     rarest = Window.partitionBy("doc_id").orderBy(
         F.when(F.col("token") < _COUNTED, F.col("_docs")).otherwise(F.lit(1 << 40)), "token")
-    return (shared.join(wanted, "doc_id").withColumn("_rank", F.row_number().over(rarest))
-            .filter("_rank <= _need")
-            .select("token", "doc_id", F.when(F.col("_texts") == 1, F.col("n")).alias("n")))
+    prefixes = (shared.join(wanted.select("doc_id", "_need"), "doc_id")
+                .withColumn("_rank", F.row_number().over(rarest))
+                .filter("_rank <= _need").select("token", "doc_id"))
+    return staged(prefixes, "rare-prefixes"), wanted.drop("_need")
 
 
 def similar_links(docs: DataFrame, summary: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the same groups as all similar pairs do."""
-    prefixes = staged(_rare_prefixes(docs, summary, percent), "rare-prefixes")
+    prefixes, facts = _rare_prefixes(docs, summary, percent)
     # Documents with the same prefix and size stand behind the smallest of them.
     mark = F.sum(F.xxhash64("token").cast("decimal(38,0)"))
-    alike = prefixes.groupBy("doc_id").agg(
-        F.max("n").alias("n"), F.count(F.lit(1)).alias("_k"), mark.alias("_mark"))
-    members = staged(alike.select("doc_id", "n", F.min("doc_id").over(
-        Window.partitionBy(F.coalesce("n", -F.col("doc_id") - 1), "_k", "_mark")).alias("group")), "prefix-groups")
+    alike = prefixes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_k"), mark.alias("_mark")).join(facts, "doc_id")
+    same = Window.partitionBy(F.coalesce("facts.n", F.concat(F.lit("id"), "doc_id")), "_k", "_mark")
+    members = staged(alike.select("doc_id", "facts", F.min("doc_id").over(same).alias("group")), "prefix-groups")
     groups = prefixes.select("token", F.col("doc_id").alias("group")).join(
         members.filter("doc_id = group").select("group"), "group")
     tokens = staged(groups, "prefix-buckets")
@@ -146,12 +163,14 @@ def similar_links(docs: DataFrame, summary: DataFrame, percent: int) -> DataFram
     def buckets(components: DataFrame) -> DataFrame:
         placed = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         return tokens.join(placed, "group").select(
-            "token", F.col("doc_id").alias("node"), F.col("n").alias("facts"),
+            "token", F.col("doc_id").alias("node"), "facts",
             F.coalesce("component", "doc_id").alias("component"))
 
-    def fits(n: Column, m: Column) -> Column:
-        """Sets of too different size cannot be similar; ids with several texts have no size."""
-        return F.coalesce((n * 100 >= m * percent) & (m * 100 >= n * percent), F.lit(True))
+    def fits(x: Column, y: Column) -> Column:
+        """False if sizes or parity bits show that too many shingles differ."""
+        differing = sum((F.bit_count(x[b].bitwiseXOR(y[b])) for b in _BITS), F.abs(x["n"] - y["n"]) * 0)
+        least = F.greatest(differing, F.abs(x["n"] - y["n"]))
+        return F.coalesce(least * (100 + percent) <= (x["n"] + y["n"]) * (100 - percent), F.lit(True))
 
     links = verified(members.filter("doc_id != group").select(
         F.col("group").alias("a"), F.col("doc_id").alias("b")), texts, percent)
@@ -171,7 +190,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     summary = staged(rows.mapInArrow(
         lambda batches: _summaries(batches, percent),
-        "doc_id long, n_shingles long, emitted long, mark_a long, mark_b long"), "shingle-summary")
+        "doc_id long, n_shingles long, emitted long, mark_a long, mark_b long, "
+        + ", ".join(f"{b} long" for b in _BITS)), "shingle-summary")
     real = summary.filter("doc_id is not null and n_shingles > 0")
     # Equal sets: all but the smallest id of each are linked to it and left out of the join.
     marks = ["n_shingles", "mark_a", "mark_b"]
