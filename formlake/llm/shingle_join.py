@@ -153,7 +153,7 @@ def similar_links(docs: DataFrame, summary: DataFrame, percent: int) -> DataFram
     # Documents with the same prefix and size stand behind the smallest of them.
     mark = F.sum(F.xxhash64("token").cast("decimal(38,0)"))
     alike = prefixes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_k"), mark.alias("_mark")).join(facts, "doc_id")
-    same = Window.partitionBy(F.coalesce("facts.n", F.concat(F.lit("id"), "doc_id")), "_k", "_mark")
+    same = Window.partitionBy(F.coalesce(F.col("facts.n").cast("string"), F.concat(F.lit("id "), "doc_id")), "_k", "_mark")
     members = staged(alike.select("doc_id", "facts", F.min("doc_id").over(same).alias("group")), "prefix-groups")
     groups = prefixes.select("token", F.col("doc_id").alias("group")).join(
         members.filter("doc_id = group").select("group"), "group")
