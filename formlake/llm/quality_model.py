@@ -101,15 +101,15 @@ def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -
     """Share of good rows in the mixture.
 
     Above any score the mixture holds at least prior times the positives' share,
-    so the smallest ratio of the two shares comes closest to it.  The threshold
-    is chosen by ratio plus sampling error, which avoids those that keep too few
-    positives to tell.
+    so the smallest ratio of the two shares comes closest to it.  Its sampling
+    error is added: it keeps thresholds with few rows from winning by chance.
     """
     cuts = np.quantile(positive_scores, np.linspace(0, 0.9, 181))
     p = 1 - np.searchsorted(np.sort(positive_scores), cuts) / len(positive_scores)
     u = 1 - np.searchsorted(np.sort(unlabelled_scores), cuts) / len(unlabelled_scores)
-    noise = np.sqrt(1 / (p * len(positive_scores)) + 1 / (p * len(unlabelled_scores)))
-    return float(np.clip((u / p)[np.argmin(u / p + noise)], 0.05, 0.99))
+    u = np.maximum(u, 1 / len(unlabelled_scores))
+    error = np.sqrt((1 - p) / (p * len(positive_scores)) + (1 - u) / (u * len(unlabelled_scores)))
+    return float(np.clip(np.min(u / p * (1 + error)), 0.05, 0.99))
 
 
 def fit_quality(featured: DataFrame, fit_rows: int = FIT_ROWS) -> dict:
