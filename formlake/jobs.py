@@ -26,6 +26,7 @@ from formlake.operators import quality as Q
 from formlake.operators import responses as R
 from formlake.plans import conversion as C
 from formlake.plans import nps as P
+from formlake.plans import results as RS
 from formlake.plans import sync as S
 from formlake.session import new_work_dir
 from formlake.sources import landed
@@ -187,6 +188,11 @@ def form_items(spark, d):
     return IT.form_items(_definitions(spark, d))
 
 
+def form_item_history(spark, d):
+    """Every wording of each form item, with the time it was in force."""
+    return IT.form_item_history(_t(spark, d, "form_defs"))
+
+
 def scan_responses(spark, d):
     """One row per response document of every landed page; what cannot be loaded
     is recorded in a quarantine table first."""
@@ -342,6 +348,15 @@ def publish_tables(spark, d):
     return S.publish_tables(spark, _attached_warehouse(spark, d))
 
 
+def nps_after_sync(spark, d):
+    """The NPS view, published before a sync, as it reads after the sync."""
+    wh = _attached_warehouse(spark, d)
+    S.publish_tables(spark, wh)
+    S.sync_run(spark, wh, _t(spark, d, "form_pages"), _t(spark, d, "form_defs"),
+               _t(spark, d, "response_pages"))
+    return spark.table("nps")
+
+
 def materialize_nps_daily(spark, d):
     """A stored copy of the daily NPS view, partitioned by form."""
     wh = _attached_warehouse(spark, d)
@@ -387,6 +402,23 @@ def stream_nps_cumulative(spark, d):
     return _stream_report(spark, d, "nps")
 
 
+# -- results ------------------------------------------------------------------
+def question_results(spark, d):
+    """Responses and share of every option of the closed questions."""
+    s = _stored(spark, d)
+    return RS.question_results(s["answers"], s["responses"], s["form_items"],
+                               new_work_dir(spark, "results"))
+
+
+def response_sheets(spark, d):
+    """One row per response with a cell per question, also written as a CSV sheet per form."""
+    s = _stored(spark, d)
+    folder = new_work_dir(spark, "sheets")
+    sheets = stage(RS.response_sheets(s["responses"], s["answers"], s["form_items"]), f"{folder}/rows")
+    RS.write_sheets(sheets, s["form_items"], f"{folder}/csv")
+    return sheets
+
+
 # -- quality ------------------------------------------------------------------
 def integrity_violations(spark, d):
     """Key, required-value and foreign-key violations of the stored tables."""
