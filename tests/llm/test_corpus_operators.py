@@ -86,3 +86,12 @@ def test_empty_tables(spark, corpus):
     for result in (shingle_join.near_duplicates(none), repeated_passages.remove_repeats(none),
                    line_duplicates.remove_repeated_lines(none)):
         assert result.count() == 0
+
+
+def test_line_of_very_many_words(spark):
+    """Of two such lines that differ in one word, the first stays."""
+    words = [f"w{i % 3000}" for i in range(40_000)]
+    changed = words[:20_000] + ["other"] + words[20_001:]
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    got = {r.doc_id: r.removed_lines for r in line_duplicates.remove_repeated_lines(df).collect()}
+    assert got == {1: 0, 2: 1}
