@@ -95,3 +95,19 @@ def test_line_of_very_many_words(spark):
     df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
     got = {r.doc_id: r.removed_lines for r in line_duplicates.remove_repeated_lines(df).collect()}
     assert got == {1: 0, 2: 1}
+
+
+def test_signature_is_the_majority_of_each_bit(spark):
+    rng = random.Random(3)
+    rows = [([rng.getrandbits(64) - (1 << 63) for _ in range(n)],) for n in (1, 5, 6, 63, 64, 65, 20000)]
+    found = spark.createDataFrame(rows, "h array<long>").select("h", line_duplicates.simhash(F.col("h"))).collect()
+    for hashes, signature in found:
+        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert signature % (1 << 64) == expected
+
+
+def test_repeated_rows_with_long_lines(spark):
+    line = " ".join(f"made up word {i}" for i in range(100))
+    docs = spark.createDataFrame([(1, line)] * 5 + [(2, line)], "doc_id long, text string")
+    found = line_duplicates.remove_repeated_lines(docs).collect()
+    assert sorted(map(tuple, found)) == [(1, line, 0)] * 5 + [(2, "", 1)]
