@@ -121,10 +121,12 @@ def _removed_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
     def compare():
         orders, keys, starts = (np.array(x) for x in list(zip(*facts))[1:])
         owner, offset = _repeated_starts(strings, orders, min_bytes)
+        if not len(owner):
+            return
         new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(offset, prepend=-2) != 1))
         end = np.append(new[1:], len(owner)) - 1
         first = owner[new]
-        return pa.RecordBatch.from_arrays(
+        yield pa.RecordBatch.from_arrays(
             [pa.array(orders[first]), pa.array(keys[first]), pa.array(starts[first] + offset[new]),
              pa.array(starts[first] + offset[end] + min_bytes)], names=["_order", "_key", "start", "end"])
 
@@ -132,7 +134,7 @@ def _removed_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
         equal = []
         for anchor, text, order, key, start in zip(*(c.to_pylist() for c in batch.columns)):
             if anchor != last[0] and size > GROUP_BYTES:
-                yield compare()
+                yield from compare()
                 strings, facts, size = [], [], 0
             if anchor == last[0] and text == last[1]:
                 if order > last[2]:
@@ -147,7 +149,7 @@ def _removed_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*equal)],
                                              names=["_order", "_key", "start", "end"])
     if strings:
-        yield compare()
+        yield from compare()
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,6 +71,15 @@ def test_repeated_passages_are_removed(spark, corpus):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_passages_without_partly_repeated_strings(spark):
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    same, phrase = text(300), text(30)
+    for texts, removed in (([same, same], [0, 300]), ([text(90) + phrase + text(90) for _ in range(2)], [0, 0])):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        assert [r.n_removed for r in repeated_passages.remove_repeats(docs).orderBy("doc_id").collect()] == removed
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line = "the quick brown fox jumps over the lazy dog and runs far away from here today to there"
     near, own = line.replace("dog", "cat"), "completely different words stand in this line of text"
