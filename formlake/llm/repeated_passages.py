@@ -4,7 +4,9 @@ Every string of 50 bytes is filed under the smallest hash among its short
 substrings, its anchor, so equal strings always meet under one anchor.  Only
 anchors that two documents share are looked at further: the bytes around them
 are brought together, sorted like the entries of a suffix array, and each
-string that also starts in a document with a smaller id is removed.
+string that also starts in a document with a smaller id is removed.  Strings
+under an anchor that is very frequent are compared by their own hashes instead,
+so that no task has to hold all of them.
 """
 
 from __future__ import annotations
@@ -17,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formlake.llm.hashing import rolling_hashes, text_blocks
-from formlake.llm.shared import read_documents, staged
+from formlake.llm.shared import read_documents, small_side, staged
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 16
 # Strings compared at once; a group under one anchor is never cut.
 GROUP_BYTES = 4 << 20
+# Runs of strings under one anchor from which on they are spread over many tasks.
+FREQUENT_RUNS = 10_000
 # Stands for a null id, after all others.
 _NO_ID = (1 << 63) - 1
 
@@ -50,7 +54,7 @@ def _all_anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[
     for batch in batches:
         ids, keys = (np.asarray(batch[c]) for c in ("_order", "_key"))
         for row, data, offsets in text_blocks(batch["text"]):
-            found = [(row + r, np.unique(anchors[:-1]))
+            found = [(row + r, anchors[:-1])
                      for r, _, anchors in string_anchors(data, offsets, min_bytes)]
             if found:
                 rows = np.repeat([r for r, _ in found], [len(a) for _, a in found])
@@ -78,6 +82,36 @@ def _shared_strings(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterat
                      pa.array(first[runs])], names=names)
 
 
+def _hashed_strings(batches: Iterator[pa.RecordBatch], frequent: np.ndarray,
+                    min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every string whose anchor is among ``frequent``."""
+    for batch in batches:
+        ids, keys = (np.asarray(batch[c]) for c in ("_order", "_key"))
+        for row, data, offsets in text_blocks(batch["text"]):
+            hashes = rolling_hashes(data, min_bytes).view(np.int64)
+            for r, first, anchors in string_anchors(data, offsets, min_bytes):
+                starts = np.flatnonzero(np.repeat(np.isin(anchors[:-1], frequent), np.diff(first)))
+                if len(starts):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes[offsets[r] + starts]), pa.array(np.full(len(starts), ids[row + r])),
+                         pa.array(np.full(len(starts), keys[row + r])), pa.array(starts)],
+                        names=["hash", "_order", "_key", "start"])
+
+
+def _merged_starts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Byte ranges that the strings at the given starts cover, neighbours in one."""
+    for batch in batches:
+        columns = [np.asarray(batch[c]) for c in ("_order", "_key", "start")]
+        rank = np.lexsort(columns[::-1])
+        order, key, start = (c[rank] for c in columns)
+        if len(rank):
+            new = np.flatnonzero((np.diff(order, prepend=~order[:1]) != 0) | (np.diff(key, prepend=key[:1]) != 0)
+                                 | (np.diff(start, prepend=start[:1]) > 1))
+            end = start[np.append(new[1:], len(rank)) - 1] + min_bytes
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (order[new], key[new], start[new], end)],
+                                             names=["_order", "_key", "start", "end"])
+
+
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fewer, larger batches."""
     held, rows = [], 0
@@ -172,14 +206,27 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(spans, pa.int64())], names=["doc_id", "kept", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def _frequent_ranges(keyed: DataFrame, frequent: np.ndarray, min_bytes: int) -> DataFrame:
+    """Byte ranges to remove because of strings under the anchors ``frequent``."""
+    strings = staged(keyed.mapInArrow(lambda b: _joined(_hashed_strings(b, frequent, min_bytes)),
+                                      "hash long, _order long, _key long, start long"), "frequent-strings")
+    first = staged(strings.groupBy("hash").agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"))
+                   .filter("_first < _last").select("hash", "_first"), "first-strings")
+    return (strings.join(small_side(first, 16), "hash").filter("_order > _first")
+            .select("_order", "_key", "start")
+            .mapInArrow(lambda b: _merged_starts(b, min_bytes), "_order long, _key long, start long, end long"))
+
+
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES,
+                   frequent_runs: int = FREQUENT_RUNS) -> DataFrame:
     """``doc_id``, remaining bytes ``kept``, ``n_removed`` and ``n_spans`` of every document.
 
     Removes each byte covered by a ``min_bytes`` string that also starts in a
     document with a smaller id.  A null text counts as empty, a null id as
     larger than any other.  Rows with the same id do not remove each other's
     text.  Shorter texts stay as they are; other columns are ignored.  Strings
-    are compared by 64-bit hash.
+    are compared by 64-bit hash.  ``frequent_runs`` changes how the work is
+    spread, not the result.
     """
     if min_bytes < 2 * ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * ANCHOR_BYTES}")
@@ -192,17 +239,21 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         lambda b: _all_anchors(b, min_bytes), "anchor long, _order long, _key long")
     together = Window.partitionBy("anchor")
     shared = staged(anchors.withColumns({"_low": F.min("_order").over(together),
-                                         "_high": F.max("_order").over(together)})
-                    .filter("_low < _high").select("anchor", "_order", "_key"), "shared-anchors")
-    lists = shared.groupBy("_order", "_key").agg(F.collect_set("anchor").alias("anchors"))
+                                         "_high": F.max("_order").over(together),
+                                         "frequent": F.count(F.lit(1)).over(together) > frequent_runs})
+                    .filter("_low < _high").select("anchor", "_order", "_key", "frequent"), "shared-anchors")
+    # At most one anchor for every ``frequent_runs`` runs of the whole table.
+    frequent = np.array([r.anchor for r in shared.filter("frequent").select("anchor").distinct().collect()], np.int64)
+    lists = shared.filter("not frequent").groupBy("_order", "_key").agg(F.collect_set("anchor").alias("anchors"))
     strings = (keyed.join(lists, ["_order", "_key"]).select("text", "_order", "_key", "anchors")
                .mapInArrow(lambda b: _joined(_shared_strings(b, min_bytes)),
                            "anchor long, bytes binary, _order long, _key long, start long"))
     ranges = (strings.repartition("anchor").sortWithinPartitions("anchor", "bytes", "_order")
               .mapInArrow(lambda b: _removed_runs(b, min_bytes),
-                          "_order long, _key long, start long, end long")
-              .groupBy("_order", "_key")
-              .agg(F.collect_set(F.struct("start", "end")).alias("ranges")))
+                          "_order long, _key long, start long, end long"))
+    if len(frequent):
+        ranges = ranges.union(_frequent_ranges(keyed, frequent, min_bytes))
+    ranges = ranges.groupBy("_order", "_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return (keyed.join(ranges, ["_order", "_key"], "left")
             .select(F.nullif("_order", F.lit(_NO_ID)).alias("doc_id"), "text", "ranges")
             .mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long"))

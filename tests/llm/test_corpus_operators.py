@@ -56,7 +56,8 @@ def test_near_duplicate_classes(spark, corpus):
     assert sorted(map(tuple, shingle_join.near_duplicates(corpus).collect()), key=str) == expected
 
 
-def test_repeated_passages_are_removed(spark, corpus):
+@pytest.mark.parametrize("frequent_runs", [repeated_passages.FREQUENT_RUNS, 5])
+def test_repeated_passages_are_removed(spark, corpus, frequent_runs):
     rows = [(1 << 62 if d is None else d, d, (t or "").encode()) for d, t, _ in corpus.collect()]
     first, expected = {}, []
     for order, _, data in rows:
@@ -67,7 +68,7 @@ def test_repeated_passages_are_removed(spark, corpus):
         spans = sum(k - 1 not in gone for k in gone)
         kept = bytes(b for k, b in enumerate(data) if k not in gone)
         expected.append((doc_id, hashlib.sha256(kept).hexdigest(), len(gone), spans))
-    got = repeated_passages.remove_repeats(corpus).withColumn("kept", F.sha2("kept", 256))
+    got = repeated_passages.remove_repeats(corpus, frequent_runs=frequent_runs).withColumn("kept", F.sha2("kept", 256))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
 
 
