@@ -23,6 +23,8 @@ from formlake.llm.shared import read_documents
 MAX_TOKENS = 2048
 END_ID = 1
 RANK_FILE = "byte_bpe_50k.tiktoken"
+# Has an id of its own, the one after all merged tokens.
+SPECIAL_TOKEN = "<|endoftext|>"
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -39,7 +41,7 @@ def _encoding(rank_path: str):
     with open(rank_path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens={SPECIAL_TOKEN: len(ranks)})
 
 
 def piece_lengths(n: int, max_tokens: int = MAX_TOKENS) -> list[int]:
@@ -64,7 +66,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], rank_path: str,
     for batch in batches:
         rows, held = [], 0
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), END_ID)
+            ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID)
             data, start = ids.astype("<u4").tobytes(), 0
             for length in piece_lengths(len(ids), max_tokens):
                 rows.append((doc_id, start, length, length.bit_length() - 1, len(ids),
@@ -83,7 +85,7 @@ def pack_documents(docs: DataFrame, rank_path: str | None = None,
     """One row per piece: its document, place, ids and sequence.
 
     ``ids`` holds little-endian unsigned 32-bit token ids; ``bucket`` is the
-    binary logarithm of the length.  A null text counts as empty and yields the
+    binary logarithm of the length.  ``<|endoftext|>`` in a text is one token.  A null text counts as empty and yields the
     end id alone; repeated rows are packed once each; other columns of ``docs``
     are ignored.  ``rank_path`` defaults to the 50k byte-level vocabulary in
     the folder that the environment variable TOKENIZER_DIR names.  No shuffle.
