@@ -39,6 +39,18 @@ ALPHABETS = ["0123456789", "bcdfghjklmnpqrstvwxz", "aeiouy", "BCDFGHJKLMNPQRSTVW
 _CLASS = {c: alphabet for alphabet in ALPHABETS for c in alphabet}
 _GIVEN = {name: names for names in GIVEN_NAMES.values() for name in names}
 
+# Phone numbers as written in North America, France and Germany, and any with a country code.
+_COUNTRY = r"\+\d{1,3}[ .-]?"
+_PHONE = "|".join([
+    rf"(?:{_COUNTRY})?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}",
+    rf"(?:{_COUNTRY}(?:\(0\) ?)?|0)[1-9](?:[ .-]\d\d){{4}}",
+    r"\+\d{1,3}[ .-]\d{2,5}[ ./-]\d{5,9}",
+    r"\+\d(?:[ ./()-]{0,2}\d){7,14}",
+    r"(?<!\d[.,-])(?:0[1-9]\d{1,3}[ /-]\d{5,8}|0[1-9]\d{8,10}|[2-9]\d\d[2-9]\d{6})",
+    r"\(\d{2,5}\) ?\d{5,8}"])
+# Country codes of one or two digits; all others have three.
+_CODE = re.compile(r"\+(?:\d{1,3}[ .-]|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|0")
+
 _CAPITAL = r"(?=[^\W\d_a-zß-ÿа-яёα-ωά-ώ])[^\W\d_][\w'’-]+"
 PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63})+)"
@@ -48,12 +60,13 @@ PATTERN = re.compile(
     r"|(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
     r"|(?P<card>(?<![\d-])\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{3,4}(?![\d-]))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w))"
+    rf"|(?P<phone>(?<![\w+])(?:{_PHONE})(?!\w))"
     rf"|(?P<person>\b(?:{'|'.join(TITLES)})\.? {_CAPITAL}(?: {_CAPITAL})?"
     rf"|\b(?P<given>{'|'.join(sorted(_GIVEN))}) (?!(?P=given)\b){_CAPITAL})")
 # A line without any of these and without a name or title holds nothing that PATTERN finds.
-_HINT = re.compile(r"[@\d=:]")
-_NAME_WORDS = frozenset([*_GIVEN, *TITLES, *(f"{title}." for title in TITLES)])
+_HINT = re.compile(r"[@\d=:]|AKIA")
+_WORD = re.compile(r"\w+")
+_NAME_WORDS = frozenset(_WORD.match(name)[0] for name in [*_GIVEN, *TITLES])
 
 
 def _shuffled(value: int, half: int, key: bytes, tweak: str, turns: list[int]) -> int:
@@ -129,8 +142,8 @@ def _ip(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}[ .-]?", text)
-    kept = country.end() if country else 0
+    prefix = _CODE.match(text)
+    kept = prefix.end() if prefix else 0
     return text[:kept] + same_format(text[kept:], key, "phone")
 
 
@@ -163,7 +176,7 @@ def _entities(text: str) -> Iterator[tuple[str, int, int]]:
     """(type, start, end) of every value to replace, line by line."""
     at = 0
     for line in text.split("\n"):
-        if _HINT.search(line) or not _NAME_WORDS.isdisjoint(line.split()):
+        if _HINT.search(line) or not _NAME_WORDS.isdisjoint(_WORD.findall(line)):
             for match in PATTERN.finditer(line):
                 kind = next(k for k in ("secret", *_MAKERS) if match.group(k))
                 start, end = match.span("value" if kind == "secret" else kind)
