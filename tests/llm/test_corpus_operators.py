@@ -121,3 +121,16 @@ def test_repeated_rows_with_long_lines(spark):
     docs = spark.createDataFrame([(1, line)] * 5 + [(2, line)], "doc_id long, text string")
     found = line_duplicates.remove_repeated_lines(docs).collect()
     assert sorted(map(tuple, found)) == [(1, line, 0)] * 5 + [(2, "", 1)]
+
+
+@pytest.mark.parametrize("n_words, added", [(600, 60), (600, 400), (5000, 60), (5000, 1500)])
+def test_text_inserted_into_a_long_line(spark, n_words, added):
+    rng = random.Random(n_words)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8)))
+    line = " ".join(word() for _ in range(n_words))
+    longer = line[:100] + "".join(rng.choices("abcdefgh ", k=added)) + line[100:]
+    other = " ".join(word() for _ in range(n_words))
+    pairs = spark.createDataFrame([(line, longer), (longer, line), (line, other)], "a string, b string")
+    within = lambda limit: [r[0] for r in pairs.select(
+        line_duplicates.within_edits(F.col("a"), F.col("b"), F.lit(limit))).collect()]
+    assert within(added) == [True, True, False] and within(added // 2) == [False] * 3
