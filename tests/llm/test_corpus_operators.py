@@ -134,3 +134,25 @@ def test_text_inserted_into_a_long_line(spark, n_words, added):
     within = lambda limit: [r[0] for r in pairs.select(
         line_duplicates.within_edits(F.col("a"), F.col("b"), F.lit(limit))).collect()]
     assert within(added) == [True, True, False] and within(added // 2) == [False] * 3
+
+
+@pytest.mark.parametrize("crowd", [line_duplicates.CROWD, 1])
+def test_changed_copies_of_lines_are_found(spark, crowd):
+    """Against the edit distance of every pair of a line and its copy."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 8)))
+    rows = []
+    for i in range(600):
+        line = [word() for _ in range(rng.choice([5, 10, 20, 32, 62, 100]))]
+        copy = list(line)
+        for at in rng.sample(range(len(line)), max(1, int(len(line) * rng.uniform(0.01, 0.2)))):
+            copy[at] = word()
+        rows.append((i, " ".join(line), " ".join(copy)))
+    pairs = spark.createDataFrame(rows, "doc_id long, line string, copy string")
+    similar = {r.doc_id for r in pairs.filter(
+        "levenshtein(line, copy) <= 0.2 * greatest(length(line), length(copy))").collect()}
+    lines = pairs.select("doc_id", F.col("line").alias("text")).union(pairs.select(F.col("doc_id") + 1000, "copy"))
+    occurrences = line_duplicates.line_occurrences(lines.withColumn("_key", F.xxhash64("doc_id")))
+    groups = line_duplicates.line_groups(occurrences, 0.8, crowd)
+    found = {r.doc_id - 1000 for r in occurrences.join(groups, "line").filter("doc_id >= 1000").collect()}
+    assert len(similar) > 500 and found <= similar and len(found) >= 0.99 * len(similar)
