@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 # Dimension sides (forms, items, watch lists, per-day summaries) are broadcast
@@ -32,6 +32,13 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(df) if is_bounded(df, max_rows) else df
 
 
+def write_counted(df: DataFrame, folder: str) -> int:
+    """Write ``df`` to a new Parquet folder; rows are counted while they are written."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
+    return seen.get["rows"]
+
+
 # A scan of fewer splits than this counts as small, however many cores there are.
 SMALL_INPUT_SPLITS = 32
 

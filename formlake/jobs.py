@@ -28,8 +28,10 @@ from formlake.plans import conversion as C
 from formlake.plans import nps as P
 from formlake.plans import results as RS
 from formlake.plans import sync as S
+from formlake.plans.views import VIEWS
 from formlake.session import new_work_dir
 from formlake.sources import landed
+from formlake.sources.catalog import CatalogWarehouse
 from formlake.sources.store import Warehouse, stage
 from formlake.streaming import pages as ST
 
@@ -343,18 +345,39 @@ def snapshot_reload(spark, d):
                              _t(spark, d, "response_pages"))
 
 
-def publish_tables(spark, d):
-    """Publish the six tables and three views of a warehouse over the stored tables."""
-    return S.publish_tables(spark, _attached_warehouse(spark, d))
+def _catalog_warehouse(spark, d, prefix: str = "") -> CatalogWarehouse:
+    """A published warehouse in a catalog database of its own, with the stored tables as first load."""
+    root = new_work_dir(spark, "catalog")
+    wh = CatalogWarehouse(spark, root.rsplit("/", 1)[-1].replace("-", "_"), root, prefix)
+    wh.publish()
+    for name, df in _stored(spark, d).items():
+        wh.append(name, df)
+    return wh
+
+
+def _synced_catalog(spark, d, prefix: str = "") -> CatalogWarehouse:
+    wh = _catalog_warehouse(spark, d, prefix)
+    S.sync_run(spark, wh, _t(spark, d, "form_pages"), _t(spark, d, "form_defs"), _t(spark, d, "response_pages"))
+    return wh
+
+
+def publish_tables(spark, d, prefix: str = ""):
+    """Names and columns of the tables and views published over the stored tables."""
+    return _catalog_warehouse(spark, d, prefix).publish()
 
 
 def nps_after_sync(spark, d):
     """The NPS view, published before a sync, as it reads after the sync."""
-    wh = _attached_warehouse(spark, d)
-    S.publish_tables(spark, wh)
-    S.sync_run(spark, wh, _t(spark, d, "form_pages"), _t(spark, d, "form_defs"),
-               _t(spark, d, "response_pages"))
-    return spark.table("nps")
+    return _synced_catalog(spark, d).read("nps")
+
+
+def warehouse_catalog(spark, d, prefix: str = ""):
+    """What a second session reads by name after a sync: one row per table and view."""
+    wh = _synced_catalog(spark, d, prefix)
+    analyst = spark.newSession()
+    rows = [(prefix + name, "view" if name in VIEWS else "table", analyst.table(wh.name(name)).count())
+            for name in [*schemas.TABLES, *VIEWS]]
+    return spark.createDataFrame(rows, "name string, kind string, row_count bigint")
 
 
 def materialize_nps_daily(spark, d):

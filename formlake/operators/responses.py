@@ -61,6 +61,7 @@ def prepared_documents(scanned: DataFrame) -> DataFrame:
         "fetched_at", "fetch_id", F.col("pos").cast("int").alias("pos"),
         F.col("parsed.metadata.network_id").alias("ip_address"),
         wall_clock(F.col("parsed.landed_at")).alias("landed"), "submitted",
+        wall_clock(F.col("parsed.submitted_at")).alias("submitted_as_sent"),
         F.col("parsed.metadata.user_agent").alias("agent"),
         F.col("parsed.metadata.referer").alias("referer"),
         F.col("parsed.hidden").alias("hidden"),

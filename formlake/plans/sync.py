@@ -1,4 +1,4 @@
-"""Whole jobs over the warehouse: sync, snapshot, publish and materialise.
+"""Whole jobs over the warehouse: sync, snapshot and materialise.
 
 A sync reads the landed pages with declared schemas, fixes its two cursors at
 the start, extracts one batch, stages it once in the shared folder, and then
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formlake import schemas
-from formlake.functions.frames import broadcast_if_bounded
+from formlake.functions.frames import broadcast_if_bounded, write_counted
 from formlake.functions.keys import DEFAULT_SCHEME
 from formlake.operators.answers import answers_flatten
 from formlake.operators.conform import conform_schema
@@ -30,6 +30,7 @@ from formlake.operators.responses import (RESPONSE_COLUMNS, choose_documents,
                                           prepared_documents, responses_table)
 from formlake.plans import nps as nps_plans
 from formlake.session import new_work_dir
+from formlake.sources.catalog import CatalogWarehouse
 from formlake.sources.landed import scan_form_definitions, scan_forms, scan_responses
 from formlake.sources.store import Warehouse, stage
 
@@ -54,7 +55,7 @@ def extract(form_pages: DataFrame, form_defs: DataFrame, response_pages: DataFra
     items = form_items(definitions, scheme)
     prepared = prepared_documents(scan_responses(response_pages))
     if cursors is not None:
-        prepared = incremental_slice(prepared, *cursors, unsubmitted_by_landing=True)
+        prepared = incremental_slice(prepared, *cursors, unsubmitted_too=True)
     chosen = choose_documents(prepared, RESPONSE_COLUMNS + ["hidden", "answers"])
     if stage_folder is not None:
         chosen = stage(chosen, f"{stage_folder}/chosen")
@@ -64,13 +65,14 @@ def extract(form_pages: DataFrame, form_defs: DataFrame, response_pages: DataFra
             "answers": conform_schema(answers_flatten(chosen, scheme), "answers")}
 
 
-def stage_batch(spark: SparkSession, batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each extracted frame once to a fresh staging folder and read it back."""
+def stage_batch(spark: SparkSession, batch: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write each extracted frame once to a fresh staging folder; the frames read back, and their rows."""
     folder = new_work_dir(spark, "staging")
-    return {name: stage(df, f"{folder}/{name}") for name, df in batch.items()}
+    counts = {name: write_counted(df, f"{folder}/{name}") for name, df in batch.items()}
+    return {name: spark.read.schema(df.schema).parquet(f"{folder}/{name}") for name, df in batch.items()}, counts
 
 
-def sync_run(spark: SparkSession, warehouse: Warehouse, form_pages: DataFrame,
+def sync_run(spark: SparkSession, warehouse: Warehouse | CatalogWarehouse, form_pages: DataFrame,
              form_defs: DataFrame, response_pages: DataFrame, restart: bool = False,
              dry_run: bool = False, scheme: str = DEFAULT_SCHEME,
              lookback: dt.timedelta | None = None) -> DataFrame:
@@ -83,26 +85,22 @@ def sync_run(spark: SparkSession, warehouse: Warehouse, form_pages: DataFrame,
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     cursors = cursor_values(warehouse.read("responses"), restart, lookback)
     folder = new_work_dir(spark, "extract")
-    batch = stage_batch(spark, extract(form_pages, form_defs, response_pages, cursors, scheme,
-                                       folder))
-    counts = {name: batch[name].count() for name in WAREHOUSE_TABLES}
+    batch, counts = stage_batch(spark, extract(form_pages, form_defs, response_pages, cursors, scheme, folder))
     inserted = {}
     for name in schemas.LOAD_ORDER:
         fresh = new_rows(warehouse.read(name), batch[name])
         if dry_run:
             inserted[name] = fresh.count()
             continue
-        folder = warehouse.commit(append={name: fresh})[name]
-        inserted[name] = spark.read.parquet(folder).count()
+        inserted[name] = warehouse.append(name, fresh)
     if not dry_run:
         options = warehouse.read("options") if warehouse.has("options") else initial_options(spark)
         options = stage(sync_checkpoint(options, latest_landing(batch["responses"])),
                         new_work_dir(spark, "options"))
         log = warehouse.read("synclog")
         run_id = log.count() + 1
-        warehouse.commit(overwrite={"options": options},
-                         append={"synclog": sync_log_row(spark, run_id, started, counts)})
-        refresh_views(warehouse)
+        warehouse.replace_options(options)
+        warehouse.append("synclog", sync_log_row(spark, run_id, started, counts))
     row = [counts[n] for n in WAREHOUSE_TABLES] + [inserted[n] for n in WAREHOUSE_TABLES]
     return spark.createDataFrame(
         [tuple(row)],
@@ -123,7 +121,6 @@ def snapshot_reload(spark: SparkSession, warehouse: Warehouse, form_pages: DataF
     # Two forms may list a field with the same id; one of them stays, as in a sync.
     batch["form_items"] = one_per_id(batch["form_items"]).select(*batch["form_items"].columns)
     written = warehouse.commit(overwrite=batch)
-    refresh_views(warehouse)
     parts = [spark.read.parquet(written[name]).agg(
         F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("id").alias("distinct_ids")) for name in WAREHOUSE_TABLES]
@@ -133,54 +130,6 @@ def snapshot_reload(spark: SparkSession, warehouse: Warehouse, form_pages: DataF
     return out
 
 
-def publish_tables(spark: SparkSession, warehouse: Warehouse, prefix: str = "") -> DataFrame:
-    """Create any missing warehouse table, seed ``options``, and expose the
-    tables and the answer, NPS and daily NPS views to SQL as temporary views.
-
-    Views: ``<prefix><table>`` for the six tables, ``<prefix>super_answers``,
-    ``<prefix>nps``, ``<prefix>nps_daily`` and the alias ``nps_daily_mv``.
-    Later syncs into ``warehouse`` keep the views current.  Returns (name, kind,
-    columns) of what was published.
-    """
-    missing = {name: spark.createDataFrame([], schema)
-               for name, schema in schemas.TABLES.items() if not warehouse.has(name)}
-    if "options" in missing:
-        missing["options"] = initial_options(spark)
-    if missing:
-        warehouse.commit(overwrite=missing)
-    warehouse.published_as = prefix
-    return refresh_views(warehouse)
-
-
-def refresh_views(warehouse: Warehouse) -> DataFrame | None:
-    """Point the published views at the warehouse's latest rows, if any were published.
-
-    Syncs and reloads call this after their last commit.
-    """
-    spark, prefix = warehouse.spark, warehouse.published_as
-    if prefix is None:
-        return None
-    published = []
-    tables = {name: conform_schema(warehouse.read(name), name) for name in schemas.TABLES}
-    for name, df in tables.items():
-        df.createOrReplaceTempView(prefix + name)
-        published.append((prefix + name, "table", ",".join(df.columns)))
-    scored = nps_plans.scored_answers(tables["answers"], tables["responses"],
-                                      tables["form_items"], tables["forms"])
-    views = {
-        "super_answers": nps_plans.super_answers(tables["answers"], tables["responses"],
-                                                 tables["form_items"], tables["forms"]),
-        "nps": nps_plans.nps_summary(scored),
-        "nps_daily": nps_plans.nps_daily(scored),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(prefix + name)
-        published.append((prefix + name, "view", ",".join(df.columns)))
-    views["nps_daily"].createOrReplaceTempView("nps_daily_mv")
-    published.append(("nps_daily_mv", "view", ",".join(views["nps_daily"].columns)))
-    return spark.createDataFrame(published, "name string, kind string, columns string")
-
-
 MATERIALIZED_NPS_COLUMNS = ["answer_id", "form_id", "field_name", "date", "NPS_ofdate",
                             "NPS_cumulative"]
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from formlake import schemas
+from formlake.functions.frames import write_counted
 
 _MANIFESTS = "_manifests"
 
@@ -33,7 +34,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.published_as: str | None = None  # prefix of the SQL views over it, once published
         self._cache: tuple[str, int, dict[str, list[str]]] | None = None
 
     # -- manifests -------------------------------------------------------
@@ -144,6 +144,16 @@ class Warehouse:
         self._write_manifest(seq, tables)
         return written
 
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add rows to a table in a commit of their own and return their number."""
+        folder = self._new_folder(name, self._latest_manifest()[0] + 1)
+        rows = write_counted(df, folder)
+        self.commit(attach={name: self.manifest().get(name, []) + [folder]})
+        return rows
+
+    def replace_options(self, options: DataFrame) -> None:
+        self.commit(overwrite={"options": options})
+
     def compact(self, name: str, keep: int = 1, schema: T.StructType | None = None,
                 partition_by: list[str] | None = None) -> bool:
         """Merge the folders appended after the first ``keep`` into one folder.

@@ -65,16 +65,3 @@ def test_positions_and_sequences_run_from_zero(spark, d):
                                            F.max(col).alias("hi"),
                                            F.count_distinct(col).alias("k"))
         assert g.where("lo <> 0 OR hi <> n - 1 OR k <> n").count() == 0, name
-
-
-def test_published_views_answer_sql(spark, d):
-    wh = Warehouse.attach_tables(spark, tempfile.mkdtemp(prefix="wh-pub-"),
-                                 {k: os.path.join(d, v + ".parquet") for k, v in STORED.items()})
-    listing = {r.name: r.kind for r in S.publish_tables(spark, wh, prefix="tf_").collect()}
-    assert {"tf_forms", "tf_form_items", "tf_responses", "tf_answers", "tf_options",
-            "tf_synclog", "tf_super_answers", "tf_nps", "tf_nps_daily", "nps_daily_mv"} <= set(listing)
-    assert spark.sql("SELECT value FROM tf_options WHERE name = 'last_sync'").count() == 1
-    n = spark.sql("SELECT count(*) AS n FROM tf_nps_daily").first().n
-    t = {k: read_table(spark, d, v) for k, v in STORED.items()}
-    assert n == P.scored_answers(t["answers"], t["responses"], t["form_items"], t["forms"]).count()
-    assert spark.sql("SELECT * FROM nps_daily_mv LIMIT 1").columns == P.NPS_DAILY_COLUMNS

@@ -205,14 +205,3 @@ def test_item_history_example(spark):
         "id", "title", F.day("valid_from"), F.day("valid_to")).collect()
     assert sorted(map(tuple, rows), key=str) == sorted([
         ("a", "Old", 1, 4), ("a", "New", 4, 5), ("a", "New", 6, None), ("b", "B", 1, None)], key=str)
-
-
-def test_published_nps_counts_synced_answers(spark, data_root):
-    d = os.path.join(data_root, "sf0.001")
-    after = jobs.nps_after_sync(spark, d)
-    tables = [spark.table(n) for n in ("answers", "responses", "form_items", "forms")]
-    assert sorted(map(str, after.collect())) == sorted(map(str, nps.nps_summary(
-        nps.scored_answers(*tables)).collect()))
-    before = jobs.nps_summary(spark, d).agg(F.sum("total")).first()[0]
-    assert after.agg(F.sum("total")).first()[0] > before
-    assert spark.table("nps_daily").count() == spark.table("nps_daily_mv").count() > 0

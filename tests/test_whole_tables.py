@@ -63,7 +63,7 @@ def test_numbers_inside_objects_keep_their_text(spark):
         '{"amount":12345678.5,"low":0.0001,"note":":1.0E-4,"}')
 
 
-def test_stored_nps_loses_deleted_forms_and_views_follow_syncs(spark, data_root):
+def test_stored_nps_loses_deleted_forms(spark, data_root):
     d = f"{data_root}/sf0.001"
     wh = Warehouse.attach_tables(spark, new_work_dir(spark, "t"), {
         name: f"{d}/stored_{name}.parquet" for name in S.WAREHOUSE_TABLES})
@@ -75,11 +75,6 @@ def test_stored_nps_loses_deleted_forms_and_views_follow_syncs(spark, data_root)
     assert {r.form_id for r in S.materialize_nps_daily(wh, target, touched).collect()} == before - {gone}
     assert {r.form_id for r in S.materialize_nps_daily(wh, target).collect()} == before - {gone}
 
-    S.publish_tables(spark, wh, prefix="now_")
-    old = spark.table("now_responses").count()
-    S.sync_run(spark, wh, *(read_table(spark, d, n) for n in ("form_pages", "form_defs", "response_pages")))
-    assert spark.table("now_responses").count() == wh.read("responses").count() > old
-
 
 def test_watch_series_adds_up_to_the_report(spark, data_root):
     d = f"{data_root}/sf0.01"
