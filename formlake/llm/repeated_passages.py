@@ -52,15 +52,15 @@ def string_anchors(data: np.ndarray, offsets: np.ndarray,
 
 def _all_anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, keys = (np.asarray(batch[c]) for c in ("_order", "_key"))
+        ids = np.asarray(batch["_order"])
         for row, data, offsets in text_blocks(batch["text"]):
             found = [(row + r, anchors[:-1])
                      for r, _, anchors in string_anchors(data, offsets, min_bytes)]
             if found:
                 rows = np.repeat([r for r, _ in found], [len(a) for _, a in found])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([a for _, a in found])), pa.array(ids[rows]),
-                     pa.array(keys[rows])], names=["anchor", "_order", "_key"])
+                    [pa.array(np.concatenate([a for _, a in found])), pa.array(ids[rows])],
+                    names=["anchor", "_order"])
 
 
 def _shared_strings(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -73,6 +73,8 @@ def _shared_strings(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterat
             for r, first, anchors in string_anchors(data, offsets, min_bytes):
                 wanted = np.asarray(lists[row + r].values)
                 runs = np.flatnonzero(np.isin(anchors[:-1], wanted))
+                if not len(runs):
+                    continue
                 text = data[offsets[r]:offsets[r + 1]].tobytes()
                 ends = first[runs + 1] + min_bytes - 1
                 yield pa.RecordBatch.from_arrays(
@@ -82,15 +84,16 @@ def _shared_strings(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterat
                      pa.array(first[runs])], names=names)
 
 
-def _hashed_strings(batches: Iterator[pa.RecordBatch], frequent: np.ndarray,
-                    min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every string whose anchor is among ``frequent``."""
+def _hashed_strings(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Hash and place of every string whose anchor is in the row's list ``frequent``."""
     for batch in batches:
         ids, keys = (np.asarray(batch[c]) for c in ("_order", "_key"))
+        lists = batch["frequent"]
         for row, data, offsets in text_blocks(batch["text"]):
             hashes = rolling_hashes(data, min_bytes).view(np.int64)
             for r, first, anchors in string_anchors(data, offsets, min_bytes):
-                starts = np.flatnonzero(np.repeat(np.isin(anchors[:-1], frequent), np.diff(first)))
+                wanted = np.isin(anchors[:-1], np.asarray(lists[row + r].values))
+                starts = np.flatnonzero(np.repeat(wanted, np.diff(first)))
                 if len(starts):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(hashes[offsets[r] + starts]), pa.array(np.full(len(starts), ids[row + r])),
@@ -206,9 +209,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(spans, pa.int64())], names=["doc_id", "kept", "n_removed", "n_spans"])
 
 
-def _frequent_ranges(keyed: DataFrame, frequent: np.ndarray, min_bytes: int) -> DataFrame:
-    """Byte ranges to remove because of strings under the anchors ``frequent``."""
-    strings = staged(keyed.mapInArrow(lambda b: _joined(_hashed_strings(b, frequent, min_bytes)),
+def _frequent_ranges(marked: DataFrame, min_bytes: int) -> DataFrame:
+    """Byte ranges to remove because of strings under each row's ``frequent`` anchors."""
+    strings = staged(marked.mapInArrow(lambda b: _joined(_hashed_strings(b, min_bytes)),
                                       "hash long, _order long, _key long, start long"), "frequent-strings")
     first = staged(strings.groupBy("hash").agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"))
                    .filter("_first < _last").select("hash", "_first"), "first-strings")
@@ -235,24 +238,26 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES,
     keyed = docs.select(
         text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_order"),
         F.xxhash64("doc_id", text).alias("_key"))
-    anchors = keyed.mapInArrow(
-        lambda b: _all_anchors(b, min_bytes), "anchor long, _order long, _key long")
+    anchors = keyed.mapInArrow(lambda b: _all_anchors(b, min_bytes), "anchor long, _order long")
     together = Window.partitionBy("anchor")
     shared = staged(anchors.withColumns({"_low": F.min("_order").over(together),
                                          "_high": F.max("_order").over(together),
                                          "frequent": F.count(F.lit(1)).over(together) > frequent_runs})
-                    .filter("_low < _high").select("anchor", "_order", "_key", "frequent"), "shared-anchors")
-    # At most one anchor for every ``frequent_runs`` runs of the whole table.
-    frequent = np.array([r.anchor for r in shared.filter("frequent").select("anchor").distinct().collect()], np.int64)
-    lists = shared.filter("not frequent").groupBy("_order", "_key").agg(F.collect_set("anchor").alias("anchors"))
-    strings = (keyed.join(lists, ["_order", "_key"]).select("text", "_order", "_key", "anchors")
-               .mapInArrow(lambda b: _joined(_shared_strings(b, min_bytes)),
-                           "anchor long, bytes binary, _order long, _key long, start long"))
+                    .filter("_low < _high").select("anchor", "_order", "frequent"), "shared-anchors")
+    # Rows that repeat an id look for each other's anchors too, which finds nothing more.
+    lists = shared.groupBy("_order").agg(*[
+        F.collect_set(F.when(F.col("frequent") == kind, F.col("anchor"))).alias(name)
+        for name, kind in (("anchors", False), ("frequent", True))])
+    marked = keyed.join(lists, "_order").select("text", "_order", "_key", "anchors", "frequent")
+    strings = marked.select("text", "_order", "_key", "anchors").mapInArrow(
+        lambda b: _joined(_shared_strings(b, min_bytes)),
+        "anchor long, bytes binary, _order long, _key long, start long")
     ranges = (strings.repartition("anchor").sortWithinPartitions("anchor", "bytes", "_order")
               .mapInArrow(lambda b: _removed_runs(b, min_bytes),
                           "_order long, _key long, start long, end long"))
-    if len(frequent):
-        ranges = ranges.union(_frequent_ranges(keyed, frequent, min_bytes))
+    if not shared.filter("frequent").isEmpty():
+        frequent = marked.filter(F.size("frequent") > 0).select("text", "_order", "_key", "frequent")
+        ranges = ranges.union(_frequent_ranges(frequent, min_bytes))
     ranges = ranges.groupBy("_order", "_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return (keyed.join(ranges, ["_order", "_key"], "left")
             .select(F.nullif("_order", F.lit(_NO_ID)).alias("doc_id"), "text", "ranges")
