@@ -21,7 +21,7 @@ MAX_REPEATED_PERCENT = 50
 MAX_LOST_SHARE = 0.3
 # A line of this many characters or more must have a sentence mark.
 LONG_LINE = 80
-SENTENCE_MARK = r"[.!?…。！？]"
+SENTENCE_MARK = r"[.!?…。！？।॥؟۔]"
 # Doubled marks and symbols glued to words, counted against the line's length.
 STRAY_MARKS = r"[!?]{2,}|[#*$%&<>=_~^{}\\]{2,}"
 MARKS_PER_CHARACTERS = 50
@@ -33,6 +33,9 @@ BOILERPLATE = (r"(?i)\b(all rights reserved|licensed under|terms of (use|service
                r"|cookie policy|accept (all )?cookies|enable javascript|copyright \(c\)"
                r"|subscribe to our newsletter|spdx-license-identifier)")
 
+# A phrase speaks for so many characters around it, so one mention does not condemn a long line.
+BOILERPLATE_CHARACTERS = 200
+
 
 def line_fails(line: Column) -> Column:
     """True for a line that the punctuation, navigation or boilerplate rule rejects."""
@@ -41,7 +44,8 @@ def line_fails(line: Column) -> Column:
     return ((F.regexp_count(line, F.lit(STRAY_MARKS)) * MARKS_PER_CHARACTERS > length)
             | ((separators >= MIN_SEPARATORS) & (separators * SEPARATORS_PER_CHARACTERS > length))
             | ((length >= LONG_LINE) & ~line.rlike(SENTENCE_MARK))
-            | line.rlike(BOILERPLATE))
+            | (line.rlike(BOILERPLATE)
+               & (F.regexp_count(line, F.lit(BOILERPLATE)) * BOILERPLATE_CHARACTERS > length)))
 
 
 def repeated_words(words: Column) -> Column:

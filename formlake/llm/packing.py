@@ -44,6 +44,26 @@ def _encoding(rank_path: str):
                              special_tokens={SPECIAL_TOKEN: len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, rank_path: str) -> np.ndarray:
+    """The text's ids.
+
+    The fast encoder gives up on some texts, such as a million spaces in a row;
+    the slower one with the same vocabulary, whose file lies beside, reads those.
+    """
+    try:
+        return _encoding(rank_path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        tokenizer = _tokenizer(rank_path.removesuffix(".tiktoken") + ".json")
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def piece_lengths(n: int, max_tokens: int = MAX_TOKENS) -> list[int]:
     """Whole sequences, then the set bits of the rest, longest first."""
     whole, rest = divmod(n, max_tokens)
@@ -53,7 +73,6 @@ def piece_lengths(n: int, max_tokens: int = MAX_TOKENS) -> list[int]:
 
 def _pieces(batches: Iterator[pa.RecordBatch], rank_path: str,
             max_tokens: int) -> Iterator[pa.RecordBatch]:
-    encoding = _encoding(rank_path)
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("bucket", pa.int32()), ("doc_tokens", pa.int64()),
                         ("ids", pa.binary())])
@@ -66,7 +85,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], rank_path: str,
     for batch in batches:
         rows, held = [], 0
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID)
+            ids = np.append(token_ids(text.as_py() or "", rank_path), END_ID)
             data, start = ids.astype("<u4").tobytes(), 0
             for length in piece_lengths(len(ids), max_tokens):
                 rows.append((doc_id, start, length, length.bit_length() - 1, len(ids),
