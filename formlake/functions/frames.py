@@ -49,7 +49,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A table read in ``SMALL_INPUT_SPLITS`` or more splits passes through unchanged.  A
     small one may arrive in a few row groups; when the work per row is heavy
     (parsing JSON documents), a round-robin repartition lets every core work.
+    A stream passes through, since its splits are not known beforehand.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < min(cores, SMALL_INPUT_SPLITS):
         return df.repartition(cores)

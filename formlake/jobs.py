@@ -34,6 +34,7 @@ from formlake.sources import landed
 from formlake.sources.catalog import CatalogWarehouse
 from formlake.sources.store import Warehouse, stage
 from formlake.streaming import pages as ST
+from formlake.streaming import reports as SR
 
 STORED = {"forms": "stored_forms", "form_items": "stored_form_items",
           "responses": "stored_responses", "answers": "stored_answers"}
@@ -407,12 +408,9 @@ def sync_stream(spark, d):
 
 
 def _stream_report(spark, d, name: str) -> DataFrame:
-    wh = Warehouse(spark, new_work_dir(spark, "stream-reports"))
-    target = f"{wh.root}/{name}"
-    q = ST.start_report_stream(wh, _page_stream(spark, d), ST.stream_checkpoint(spark, name),
-                               {name: target})
-    q.awaitTermination()
-    return ST.read_report(spark, name, target)
+    folder = new_work_dir(spark, f"report-{name}")
+    SR.start_report_stream(_page_stream(spark, d), ST.stream_checkpoint(spark, name), {name: folder}).awaitTermination()
+    return SR.read_report(spark, name, folder)
 
 
 def stream_conversion_daily(spark, d):

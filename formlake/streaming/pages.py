@@ -1,107 +1,27 @@
-"""Response pages as a stream, loaded and reported micro-batch by micro-batch.
+"""Response pages as a stream, loaded into the warehouse micro-batch by micro-batch.
 
 Pages land as Parquet files in a folder; a file stream source with the
 declared page schema picks up new files in arrival order, and a progress
 checkpoint in the shared folder lets a stopped query resume without loss or
-duplicates.  Analytic windows and "latest state wins" rules cannot run on a
-stream directly, so every micro-batch is handed to ``foreachBatch``:
-
-* ``start_sync_stream`` adds unseen answers and then responses to the
-  warehouse (insert-only, so a replayed micro-batch adds nothing);
-* ``start_candidate_log`` appends one small candidate row per valid document
-  to a log table; ``conversion_from_log`` and ``nps_from_log`` choose the
-  document per response id over the log, so a response first seen
-  unsubmitted and later submitted counts as submitted, late documents update
-  earlier days, and redelivered documents count once;
-* ``start_report_stream`` does the same and also keeps report tables current,
-  recomputing only the forms each micro-batch touched.
+duplicates.  Every micro-batch adds unseen answers and then responses to the
+warehouse (insert-only, so a replayed micro-batch adds nothing).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from formlake import schemas
-from formlake.functions import nps as N
-from formlake.functions.frames import broadcast_if_bounded
 from formlake.functions.keys import DEFAULT_SCHEME
-from formlake.functions.values import numeric_value
-from formlake.operators.answers import answers_flatten, with_answer_entries
+from formlake.operators.answers import answers_flatten
 from formlake.operators.load import new_rows
-from formlake.operators.responses import (RESPONSE_COLUMNS, choice_order, choose_documents,
-                                          prepared_documents, responses_table)
-from formlake.plans.conversion import conversion_daily
+from formlake.operators.responses import (RESPONSE_COLUMNS, choose_documents, prepared_documents,
+                                          responses_table)
 from formlake.session import new_work_dir
 from formlake.sources.landed import scan_responses
 from formlake.sources.store import Warehouse, stage
 
-CANDIDATES = "stream_candidates"
-
-# One narrow row per valid document, as ``candidate_rows`` writes it; the log
-# is partitioned by form so that a micro-batch reads only its forms' rows.
-CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("response_id", T.StringType()),
-    T.StructField("ord", T.StructType([
-        T.StructField("unsubmitted", T.BooleanType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("fetch_id", T.LongType()),
-        T.StructField("pos", T.IntegerType())])),
-    T.StructField("landed", T.TimestampNTZType()),
-    T.StructField("submitted", T.TimestampNTZType()),
-    T.StructField("numbers", T.ArrayType(T.StructType([
-        T.StructField("field", T.StringType()),
-        T.StructField("value", T.DoubleType())]))),
-    T.StructField("form", T.StringType()),
-])
-
-
-def by_form(rows: DataFrame) -> DataFrame:
-    """Group a micro-batch's candidate rows by form before a form-partitioned write.
-
-    One file per form per batch instead of one per task and form; candidate
-    rows are narrow (ids, times, numbers), so even a busy form's share of one
-    micro-batch fits a task.
-    """
-    return rows.repartition("form")
-
-
-def read_candidates(warehouse: Warehouse) -> DataFrame:
-    """The candidate log, form partitions read as text."""
-    return warehouse.read(CANDIDATES, CANDIDATE_SCHEMA)
-
-
-# At most this many form ids are brought to the driver to prune the log.
-MAX_PRUNED_FORMS = 10_000
-
-
-def candidates_of_touched_forms(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Log rows of the forms that ``rows`` touch.
-
-    The log is partitioned by form.  When the touched forms are few (checked
-    before anything is collected) their ids become a literal filter that
-    skips every other form's files; otherwise a broadcast-if-small semi-join
-    filters the whole log.
-    """
-    forms = rows.select("form").distinct()
-    log = read_candidates(warehouse)
-    if forms.count() <= MAX_PRUNED_FORMS:
-        ids = [r.form for r in forms.collect()]
-        known = [i for i in ids if i is not None]
-        cond = F.col("form").isin(known) if known else F.lit(False)
-        if len(known) < len(ids):
-            cond = cond | F.col("form").isNull()
-        return log.where(cond)
-    return log.join(broadcast_if_bounded(forms), "form", "left_semi")
-
-
-def compact_candidates(warehouse: Warehouse, compact_after: int) -> None:
-    """Merge the log's folders, keeping it partitioned by form, once there are many."""
-    if len(warehouse.manifest().get(CANDIDATES, [])) > compact_after:
-        warehouse.compact(CANDIDATES, keep=0, schema=CANDIDATE_SCHEMA, partition_by=["form"])
-
 
 def read_page_stream(spark: SparkSession, landing_dir: str, file_pattern: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -117,8 +37,9 @@ def read_page_stream(spark: SparkSession, landing_dir: str, file_pattern: str =
     return reader.parquet(landing_dir)
 
 
-def _run(stream: DataFrame, process, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+def run_batches(stream: DataFrame, process, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start handing micro-batches to ``process``, up to what has landed or for good."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -147,115 +68,9 @@ def start_sync_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
             if len(warehouse.manifest().get(name, [])) > compact_after + 1:
                 warehouse.compact(name)
 
-    return _run(stream, process, checkpoint, available_now)
-
-
-def candidate_rows(pages: DataFrame) -> DataFrame:
-    """One narrow row per valid document: its choice order, visit times and
-    numeric answers."""
-    prepared = with_answer_entries(prepared_documents(scan_responses(pages)))
-    numbers = F.transform(
-        F.filter("entries", lambda e: (e["kind"] == "answer") & (e["type"] == "number")),
-        lambda e: F.struct(e["key"].alias("field"), numeric_value(e["raw"]).alias("value")))
-    return prepared.select("response_id", choice_order().alias("ord"), "form", "landed",
-                           "submitted", numbers.alias("numbers"))
-
-
-def start_candidate_log(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
-                        available_now: bool = True, compact_after: int = 64) -> StreamingQuery:
-    """Append each micro-batch's candidate rows to the warehouse log table."""
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        warehouse.commit(append={CANDIDATES: by_form(candidate_rows(batch))},
-                         partition_by={CANDIDATES: ["form"]})
-        compact_candidates(warehouse, compact_after)
-
-    return _run(stream, process, checkpoint, available_now)
-
-
-def chosen_from_log(log: DataFrame) -> DataFrame:
-    """One candidate per response id: the least choice order wins."""
-    return (log.groupBy("response_id")
-            .agg(F.min_by(F.struct("form", "landed", "submitted", "numbers"), F.col("ord"))
-                 .alias("c"))
-            .select("response_id", "c.*"))
-
-
-def conversion_from_log(log: DataFrame) -> DataFrame:
-    """Landings, submissions and rate per form and landing date."""
-    chosen = chosen_from_log(log).select(F.col("response_id").alias("id"), "form", "landed",
-                                         "submitted")
-    empty_forms = log.sparkSession.createDataFrame([], "id string, title string")
-    return conversion_daily(chosen, empty_forms).select("form", "date", "landings",
-                                                        "submissions", "rate")
-
-
-def nps_from_log(log: DataFrame) -> DataFrame:
-    """Bucket counts, NPS and last submission per form and numeric field."""
-    chosen = chosen_from_log(log).where(F.col("submitted").isNotNull())
-    values = chosen.select("form", "submitted", F.explode("numbers").alias("n")).select(
-        "form", F.col("n.field").alias("field"), "submitted", F.col("n.value").alias("value"))
-    agg = values.groupBy("form", "field").agg(*N.bucket_counts(F.col("value")),
-                                              F.max("submitted").alias("last"))
-    return agg.select("form", "field", "detractors", "passives", "promoters", "total",
-                      N.nps(F.col("promoters"), F.col("detractors"), F.col("total")).alias("NPS"),
-                      "last")
-
-
-REPORT_BUILDERS = {"conversion": conversion_from_log, "nps": nps_from_log}
-REPORT_COLUMNS = {
-    "conversion": ["form", "date", "landings", "submissions", "rate"],
-    "nps": ["form", "field", "detractors", "passives", "promoters", "total", "NPS", "last"],
-}
-
-
-def start_report_stream(warehouse: Warehouse, stream: DataFrame, checkpoint: str,
-                        reports: dict[str, str], available_now: bool = True,
-                        compact_after: int = 64) -> StreamingQuery:
-    """Keep report tables current from a page stream.
-
-    ``reports`` maps a report name (``conversion`` or ``nps``) to its target
-    folder.  Each micro-batch stages its candidate rows once, appends them to
-    the log, and recomputes the reports only for the forms the batch touched,
-    overwriting just those forms' partitions.  A late document thus updates
-    earlier days of its form, and a replayed micro-batch rewrites the same
-    partitions with the same rows.
-    """
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = stage(candidate_rows(batch), new_work_dir(spark, f"candidates-{epoch_id}"))
-        warehouse.commit(append={CANDIDATES: by_form(rows)}, partition_by={CANDIDATES: ["form"]})
-        compact_candidates(warehouse, compact_after)
-        log = candidates_of_touched_forms(warehouse, rows)
-        for name, target in reports.items():
-            # Report rows per form are bounded (one per day or per field), so
-            # one task per form writes one file per form partition.
-            (REPORT_BUILDERS[name](log).repartition("form").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("form").parquet(target))
-
-    return _run(stream, process, checkpoint, available_now)
-
-
-def read_report(spark: SparkSession, name: str, target: str) -> DataFrame:
-    """A report table kept by ``start_report_stream``, columns in report order.
-
-    The schema is declared, so the ``form`` partition values stay text.
-    """
-    empty = REPORT_BUILDERS[name](spark.createDataFrame([], CANDIDATE_SCHEMA))
-    schema = T.StructType([f for f in empty.schema.fields if f.name != "form"]
-                          + [T.StructField("form", T.StringType())])
-    try:
-        return spark.read.schema(schema).parquet(target).select(*REPORT_COLUMNS[name])
-    except Exception as err:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return empty.select(*REPORT_COLUMNS[name])
+    return run_batches(stream, process, checkpoint, available_now)
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """A fresh progress-checkpoint folder for a new streaming query."""
     return new_work_dir(spark, f"stream-{name}")
-
-
-__all__ = ["read_page_stream", "start_sync_stream", "start_candidate_log", "candidate_rows",
-           "chosen_from_log", "conversion_from_log", "nps_from_log", "start_report_stream",
-           "read_report", "read_candidates", "stream_checkpoint", "responses_table"]

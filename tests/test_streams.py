@@ -6,12 +6,17 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from formlake.functions import nps as N
+from formlake.functions.values import numeric_value
+from formlake.operators.answers import answers_flatten
 from formlake.operators.responses import choose_documents, prepared_documents, responses_table
 from formlake.plans import conversion as C
 from formlake.plans import sync as S
 from formlake.sources.landed import read_table, scan_responses
 from formlake.sources.store import Warehouse
 from formlake.streaming import pages as ST
+from formlake.streaming import reports as SR
+from tests.pages import number, response, response_pages
 
 
 @pytest.fixture(scope="module")
@@ -57,59 +62,31 @@ def test_sync_stream_equals_batch_after_restart(spark, landing):
         assert wh.read(name).groupBy("id").count().where("count > 1").count() == 0
 
 
-def test_stream_conversion_equals_batch_after_restart(spark, landing):
-    d, root, _ = landing
-    watched = tempfile.mkdtemp(prefix="watched-")
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-log-"))
-    checkpoint = os.path.join(root, "ckpt-log")
+@pytest.fixture(scope="module")
+def reports(spark, landing):
+    """Both reports after a stop and a restart between the two halves."""
+    _, root, _ = landing
+    watched, folders = tempfile.mkdtemp(prefix="watched-"), {
+        name: tempfile.mkdtemp(prefix=f"{name}-") for name in ("conversion", "nps")}
     for half in (0, 1):
         _land(root, half, watched)
-        stream = ST.read_page_stream(spark, watched, max_files_per_trigger=3)
-        ST.start_candidate_log(wh, stream, checkpoint, compact_after=2).awaitTermination()
-    log = ST.read_candidates(wh)
-    streamed = ST.conversion_from_log(log)
+        SR.start_report_stream(ST.read_page_stream(spark, watched, max_files_per_trigger=4),
+                               os.path.join(root, "ckpt-reports"), folders).awaitTermination()
+    return {name: sorted(SR.read_report(spark, name, folder).collect()) for name, folder in folders.items()}
+
+
+def test_stream_conversion_equals_batch_after_restart(spark, landing, reports):
     responses = responses_table(choose_documents(prepared_documents(scan_responses(
-        read_table(spark, d, "response_pages")))))
+        read_table(spark, landing[0], "response_pages")))))
     empty_forms = spark.createDataFrame([], "id string, title string")
     batch = C.conversion_daily(responses, empty_forms).select("form", "date", "landings",
                                                               "submissions", "rate")
-    assert sorted(streamed.collect()) == sorted(batch.collect())
-    nps = ST.nps_from_log(log)
-    assert nps.where("total > detractors + passives + promoters + 100").count() == 0
-    assert nps.groupBy("form", "field").count().where("count > 1").count() == 0
+    assert reports["conversion"] == sorted(batch.collect()) != []
 
 
-def test_replayed_batch_adds_nothing(spark, landing):
-    d, root, _ = landing
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-replay-"))
-    pages = read_table(spark, d, "response_pages")
-    watched = tempfile.mkdtemp(prefix="watched-")
-    _land(root, 0, watched)
-    stream = ST.read_page_stream(spark, watched)
-    ST.start_sync_stream(wh, stream, os.path.join(watched, "_ckpt-a")).awaitTermination()
-    first = wh.read("answers").count()
-    # A second query over the same files (a fresh checkpoint) replays every batch.
-    ST.start_sync_stream(wh, ST.read_page_stream(spark, watched),
-                         os.path.join(watched, "_ckpt-b")).awaitTermination()
-    assert wh.read("answers").count() == first
-    assert pages.count() > 0
-
-
-def test_stream_nps_equals_batch(spark, landing):
-    d, root, _ = landing
-    watched = tempfile.mkdtemp(prefix="watched-")
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-nps-"))
-    checkpoint = os.path.join(root, "ckpt-nps")
-    for half in (0, 1):
-        _land(root, half, watched)
-        ST.start_candidate_log(wh, ST.read_page_stream(spark, watched, max_files_per_trigger=4),
-                               checkpoint).awaitTermination()
-    streamed = ST.nps_from_log(ST.read_candidates(wh))
-    from formlake.functions import nps as N
-    from formlake.functions.values import numeric_value
-    from formlake.operators.answers import answers_flatten
+def test_stream_nps_equals_batch_after_restart(spark, landing, reports):
     chosen = choose_documents(prepared_documents(scan_responses(
-        read_table(spark, d, "response_pages"))))
+        read_table(spark, landing[0], "response_pages"))))
     answers = answers_flatten(chosen).where("data_type_hint = 'number'")
     responses = responses_table(chosen).where("submitted IS NOT NULL").select(
         F.col("id").alias("response"), "submitted")
@@ -119,41 +96,41 @@ def test_stream_nps_equals_batch(spark, landing):
              .select("form", "field", "detractors", "passives", "promoters", "total",
                      N.nps(F.col("promoters"), F.col("detractors"), F.col("total")).alias("NPS"),
                      "last"))
-    assert sorted(streamed.collect()) == sorted(batch.collect())
+    assert reports["nps"] == sorted(batch.collect()) != []
+
+
+def test_a_better_document_replaces_what_an_earlier_one_counted(spark):
+    """Made-up pages: a visit is submitted later, then an earlier fetch of it with another score turns up."""
+    day = "2020-06-01T10:00:00Z"
+    landing, folders = tempfile.mkdtemp(prefix="docs-"), {n: tempfile.mkdtemp(prefix=n) for n in SR.REPORTS}
+    seen = []
+    for fetched, docs in [(5, [response("r1", day), response("r2", day)]),
+                          (7, [response("r1", day, submitted="2020-06-03T10:00:00Z", answers=[number("q", 9)])]),
+                          (6, [response("r1", day, submitted="2020-06-02T10:00:00Z", answers=[number("q", 3)])] * 2)]:
+        response_pages(spark, [{"form": "01234567", "items": docs}]).withColumn(
+            "fetched_at", F.make_timestamp_ntz(*map(F.lit, (2021, 1, fetched, 0, 0, 0)))).coalesce(1).write.parquet(
+            os.path.join(landing, f"p{len(seen)}"))
+        SR.start_report_stream(ST.read_page_stream(spark, f"{landing}/p*"), f"{landing}/_ckpt", folders).awaitTermination()
+        rows = [r for n in SR.REPORTS for r in SR.read_report(spark, n, folders[n]).collect()]
+        seen.append([(r.form, r.landings, r.submissions or 0) if "landings" in r else (r.detractors, r.promoters, r.last.day)
+                     for r in rows])
+    assert seen == [[("01234567", 2, 0)], [("01234567", 2, 1), (0, 1, 3)], [("01234567", 2, 1), (1, 0, 2)]]
 
 
-def test_report_stream_keeps_reports_current(spark, landing):
+def test_replayed_batch_adds_nothing(spark, landing):
     d, root, _ = landing
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-replay-"))
+    pages = read_table(spark, d, "response_pages")
     watched = tempfile.mkdtemp(prefix="watched-")
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-reports-"))
-    targets = {"conversion": os.path.join(wh.root, "conversion"),
-               "nps": os.path.join(wh.root, "nps")}
-    checkpoint = os.path.join(root, "ckpt-reports")
-    for half in (0, 1):
-        _land(root, half, watched)
-        ST.start_report_stream(wh, ST.read_page_stream(spark, watched, max_files_per_trigger=4),
-                               checkpoint, targets).awaitTermination()
-    log = ST.read_candidates(wh)
-    for name, build in (("conversion", ST.conversion_from_log), ("nps", ST.nps_from_log)):
-        kept = ST.read_report(spark, name, targets[name])
-        whole = build(log).select(*ST.REPORT_COLUMNS[name])
-        assert sorted(kept.collect()) == sorted(whole.collect()), name
-
-
-def test_report_keeps_numeric_looking_form_ids_as_text(spark):
-    from tests.pages import response, response_pages
-    # Made-up pages of a form whose id is all digits, with a leading zero.
-    pages = response_pages(spark, [{"form": "01234567",
-                                    "items": [response("r1", "2020-06-01T10:00:00Z")]}])
-    landing = tempfile.mkdtemp(prefix="digits-")
-    pages.coalesce(1).write.parquet(os.path.join(landing, "p"))
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-digits-"))
-    target = os.path.join(wh.root, "conversion")
-    ST.start_report_stream(wh, ST.read_page_stream(spark, os.path.join(landing, "p")),
-                           os.path.join(landing, "_ckpt"), {"conversion": target}
-                           ).awaitTermination()
-    rows = ST.read_report(spark, "conversion", target).collect()
-    assert [(r.form, r.landings) for r in rows] == [("01234567", 1)]
+    _land(root, 0, watched)
+    stream = ST.read_page_stream(spark, watched)
+    ST.start_sync_stream(wh, stream, os.path.join(watched, "_ckpt-a")).awaitTermination()
+    first = wh.read("answers").count()
+    # A second query over the same files (a fresh checkpoint) replays every batch.
+    ST.start_sync_stream(wh, ST.read_page_stream(spark, watched),
+                         os.path.join(watched, "_ckpt-b")).awaitTermination()
+    assert wh.read("answers").count() == first
+    assert pages.count() > 0
 
 
 def test_registered_stream_equals_batch_over_stored_tables(spark, data_root):
