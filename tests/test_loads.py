@@ -247,3 +247,11 @@ def test_compact_merges_appended_folders(spark, d):
     assert len(wh.manifest()["responses"]) == 2
     assert sorted(wh.read("responses").collect()) == before
     assert len(before) == 2 * len(rows)
+
+
+def test_integrity_scans_a_table_twice(spark, d):
+    tables = {k: read_table(spark, d, v) for k, v in STORED.items()}
+    found = Q.integrity_violations(tables["forms"], tables["form_items"], tables["responses"], tables["answers"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Of the four tables only answers has a sequence; its id alone is read for repeated ids.
+    assert len([x for x in plan.splitlines() if "sequence#" in x and "Relation" in x]) <= 2
