@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,13 +85,27 @@ def load_map(spark: SparkSession, root: str, version: int) -> DataFrame:
             .parquet(f"{root}/version={version}"))
 
 
+def latest_map(spark: SparkSession, root: str) -> tuple[int, dict[int, int]] | None:
+    """Number and content of the newest version under ``root``, if there is one."""
+    try:
+        stored = spark.read.schema("virtual_slot int, shard int, version int").parquet(root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    version = stored.agg(F.max("version")).first()[0]
+    return version, {r["virtual_slot"]: r["shard"] for r in load_map(spark, root, version).collect()}
+
+
 def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS, n_slots: int = N_SLOTS,
                   map_root: str | None = None) -> DataFrame:
     """Each record's shard and its gapless place there, bytes near equal per shard.
 
-    Version 0 of the map deals the slots out in turn; version 1 is the edited
-    one that the result follows.  Both lie under ``map_root`` (a new folder in
-    the shared work area by default).  Only per-slot totals, at most ``n_slots``
+    The maps lie under ``map_root`` (a new folder in the shared work area by
+    default).  The first call stores version 0, which deals the slots out in
+    turn.  Every call edits the latest version for the bytes it finds, so that
+    few slots move when data has grown or shards were added or taken away, and
+    stores the one that the result follows as the next version.  Only per-slot totals, at most ``n_slots``
     rows, reach the Spark driver.  A null text counts as empty, a null id is a
     value like any other, equal rows get places of their own, an empty table
     gives an empty result, and other columns are ignored.
@@ -100,17 +115,26 @@ def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS, n_slots: int = N_SL
     keyed = staged(keyed_records(docs, n_slots), "keyed-records")
     totals = {r["virtual_slot"]: r for r in keyed.groupBy("virtual_slot").agg(
         F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()}
-    first = {slot: slot % n_shards for slot in range(n_slots)}
-    edited = balanced_map({s: r["bytes"] for s, r in totals.items()}, first, n_shards)
-    for version, slot_map in enumerate((first, edited)):
+
+    def save(version: int, slot_map: dict[int, int]) -> None:
         before, next_row = {}, [0] * n_shards
         for slot, shard in sorted(slot_map.items()):
             before[slot] = next_row[shard]
             next_row[shard] += totals[slot]["rows"] if slot in totals else 0
         save_map(spark, root, version, slot_map, before)
+
+    in_turn = {slot: slot % n_shards for slot in range(n_slots)}
+    stored = latest_map(spark, root)
+    if stored is None:
+        save(0, in_turn)
+        stored = 0, in_turn
+    version, known = stored[0] + 1, {slot: shard for slot, shard in stored[1].items() if shard < n_shards}
+    if not known.keys() <= in_turn.keys():
+        raise ValueError(f"the map under {root} has more than {n_slots} slots")
+    save(version, balanced_map({s: r["bytes"] for s, r in totals.items()}, in_turn | known, n_shards))
     in_slot = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
     return (keyed.withColumn("_row", F.row_number().over(in_slot))
-            .join(F.broadcast(load_map(spark, root, 1)), "virtual_slot")
+            .join(F.broadcast(load_map(spark, root, version)), "virtual_slot")
             .select("doc_id", "size", "text_crc32", "shard",
                     (F.col("rows_before") + F.col("_row") - 1).alias("slot"), "virtual_slot"))
 

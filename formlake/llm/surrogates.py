@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from math import prod
 
@@ -66,6 +67,7 @@ PATTERN = re.compile(
 # A line without any of these and without a name or title holds nothing that PATTERN finds.
 _HINT = re.compile(r"[@\d=:]|AKIA")
 _WORD = re.compile(r"\w+")
+_NAME = re.compile(r"[\w'’-]+")
 _NAME_WORDS = frozenset(_WORD.match(name)[0] for name in [*_GIVEN, *TITLES])
 
 
@@ -162,7 +164,7 @@ def _person(text: str, key: bytes) -> str:
         if names is None:
             return same_format(word, key, "surname")
         return names[replacement(names.index(word), len(names), key, names[0])]
-    return re.sub(r"[\w'’-]+", name, text)
+    return _NAME.sub(name, text)
 
 
 _MAKERS: dict[str, Callable[[str, bytes], str]] = {
@@ -184,10 +186,24 @@ def _entities(text: str) -> Iterator[tuple[str, int, int]]:
         at += len(line) + 1
 
 
+def _with_mentions(text: str, entities: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """``entities`` and every other mention of a name that is among them."""
+    names = {word for kind, start, end in entities if kind == "person"
+             for word in _NAME.findall(text[start:end]) if word not in TITLES}
+    if not names:
+        return entities
+    mention = re.compile(rf"\b(?:{'|'.join(sorted(map(re.escape, names), key=len, reverse=True))})(?!\w)")
+    found, at = [], 0
+    for entity in [*entities, ("", len(text), len(text))]:
+        found += [("person", *m.span()) for m in mention.finditer(text, at, entity[1])] + [entity]
+        at = entity[2]
+    return found[:-1]
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with surrogates, and (type, start, length) of each in the new text."""
     parts, found, at, length = [], [], 0, 0
-    for kind, start, end in _entities(text):
+    for kind, start, end in _with_mentions(text, list(_entities(text))):
         old = text[start:end]
         new = _MAKERS[kind](old, key) if kind in _MAKERS else same_format(old, key, kind)
         parts += [text[at:start], new]
@@ -226,6 +242,12 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with personal data replaced, under a key for this table only."""
-    key = hashlib.blake2b(b"documents", digest_size=32).digest()
+    """All documents with personal data replaced.
+
+    The key comes from the session setting ``spark.formlake.surrogateKey``.
+    Without it every call takes a new one that is never stored, so nobody can
+    trace the surrogates back, and those of two calls differ.
+    """
+    secret = spark.conf.get("spark.formlake.surrogateKey", None)
+    key = hashlib.blake2b(secret.encode() if secret else secrets.token_bytes(32), digest_size=32).digest()
     return with_surrogates(read_documents(spark, tables_dir).select("doc_id", "text"), key)
