@@ -234,7 +234,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES,
     if min_bytes < 2 * ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * ANCHOR_BYTES}")
     text = F.coalesce("text", F.lit(""))
-    # Both joins below read the same three columns, so the texts are shuffled once.
+    # Both joins below read the same three columns by the same key, so the texts are shuffled once.
     keyed = docs.select(
         text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_order"),
         F.xxhash64("doc_id", text).alias("_key"))
@@ -258,9 +258,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES,
     if not shared.filter("frequent").isEmpty():
         frequent = marked.filter(F.size("frequent") > 0).select("text", "_order", "_key", "frequent")
         ranges = ranges.union(_frequent_ranges(frequent, min_bytes))
-    ranges = ranges.groupBy("_order", "_key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    return (keyed.join(ranges, ["_order", "_key"], "left")
-            .select(F.nullif("_order", F.lit(_NO_ID)).alias("doc_id"), "text", "ranges")
+    ranges = ranges.groupBy("_order").agg(F.collect_set(F.struct("_key", "start", "end")).alias("ranges"))
+    own = F.filter("ranges", lambda r: r["_key"] == F.col("_key"))
+    return (keyed.join(ranges, "_order", "left")
+            .select(F.nullif("_order", F.lit(_NO_ID)).alias("doc_id"), "text", own.alias("ranges"))
             .mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long"))
 
 
