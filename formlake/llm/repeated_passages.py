@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formlake.llm.hashing import rolling_hashes, text_blocks
-from formlake.llm.shared import read_documents, small_side, staged
+from formlake.llm.shared import read_documents, staged
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 16
@@ -210,13 +210,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_ranges(marked: DataFrame, min_bytes: int) -> DataFrame:
-    """Byte ranges to remove because of strings under each row's ``frequent`` anchors."""
-    strings = staged(marked.mapInArrow(lambda b: _joined(_hashed_strings(b, min_bytes)),
-                                      "hash long, _order long, _key long, start long"), "frequent-strings")
-    first = staged(strings.groupBy("hash").agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"))
-                   .filter("_first < _last").select("hash", "_first"), "first-strings")
-    return (strings.join(small_side(first, 16), "hash").filter("_order > _first")
-            .select("_order", "_key", "start")
+    """Byte ranges to remove because of strings under each row's ``frequent`` anchors.
+
+    Part of one query with the other strings, which lets Spark shuffle the texts
+    once for both.
+    """
+    strings = marked.mapInArrow(lambda b: _joined(_hashed_strings(b, min_bytes)),
+                                "hash long, _order long, _key long, start long")
+    first = (strings.groupBy("hash").agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"))
+             .filter("_first < _last").select("hash", "_first"))
+    return (strings.join(first, "hash").filter("_order > _first").select("_order", "_key", "start")
             .mapInArrow(lambda b: _merged_starts(b, min_bytes), "_order long, _key long, start long, end long"))
 
 
