@@ -7,14 +7,14 @@ reports Net Promoter Score, conversion, abandonment and completion time.
 
 Layout:
 
-* ``formlake.sources``   - reading landed pages and stored tables, the versioned
-  warehouse store, JDBC export.
+* ``formlake.sources``   - the survey API, landed pages and stored tables, the
+  versioned warehouse store, catalog tables, JDBC export.
 * ``formlake.functions`` - column expressions: keys, wall-clock timestamps,
   JSON value text, NPS buckets, weeks.
 * ``formlake.operators`` - DataFrame-to-DataFrame transforms: flattening,
   loading, data quality.
 * ``formlake.plans``     - report plans (NPS, conversion) and whole jobs
-  (sync, snapshot, publish, materialise).
+  (sync, snapshot, materialise).
 * ``formlake.streaming`` - Structured Streaming loads and running reports.
 * ``formlake.jobs``      - one function per named job, taking
   ``(spark, tables_dir)``.
