@@ -63,7 +63,7 @@ class CatalogWarehouse:
 
         Needed once; loads keep everything current.  Returns (name, kind, columns).
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
         for table, schema in schemas.TABLES.items():
             if not self.has(table):
                 columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
