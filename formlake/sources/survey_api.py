@@ -19,8 +19,10 @@ from hashlib import blake2b
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from formlake import schemas
 
@@ -73,7 +75,9 @@ class _PageReader(DataSourceReader):
     def partitions(self) -> list[ResponseList]:
         return self.lists
 
-    def read(self, partition: ResponseList) -> Iterator[tuple]:
+    def read(self, partition: ResponseList) -> Iterator[pa.RecordBatch]:
+        """One batch per page, since Spark would hold thousands of pages given as rows."""
+        schema = to_arrow_schema(schemas.RESPONSE_PAGES)
         for page_no, reply in enumerate(pages_of(self.fetch, partition, self.page_size), 1):
             place = f"{self.run}/{partition.completed}/{page_no}/{partition.form}"
             fetch_id = int.from_bytes(blake2b(place.encode(), digest_size=8).digest()) >> 1
@@ -82,7 +86,7 @@ class _PageReader(DataSourceReader):
             values = {"fetch_id": fetch_id, "form": partition.form, "completed": partition.completed,
                       "since": partition.since, "fetched_at": now, "page_no": page_no,
                       "total_items": len(reply["items"]) if total is None else total, "items": reply["items"]}
-            yield tuple(values[name] for name in schemas.RESPONSE_PAGES.fieldNames())
+            yield pa.RecordBatch.from_pylist([values], schema)
 
 
 class _PageSource(DataSource):

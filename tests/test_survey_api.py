@@ -70,3 +70,17 @@ def test_live_requests_carry_form_cursor_and_token():
     assert seen[0].full_url == ("https://api.example/forms/a%2Fb/responses?page_size=5&completed=false"
                                 "&since=2024-05-01T00%3A00%3A00&before=r+1")
     assert seen[0].get_header("Authorization") == "Bearer made-up-token"
+
+
+def test_each_page_is_handed_over_before_the_next_is_requested():
+    requests = []
+
+    def fetch(before, **_):
+        requests.append(before)
+        n = len(requests)
+        return {"items": [json.dumps({"response_id": str(n)})] if n < 4 else []}
+
+    source = type("Source", (survey_api._PageSource,), {
+        "lists": [], "fetch": staticmethod(fetch), "page_size": 1, "run": "made up"})
+    batches = survey_api._PageReader(source).read(survey_api.ResponseList("form", True, None))
+    assert [(b.num_rows, b["page_no"][0].as_py(), len(requests)) for b in batches] == [(1, k, k) for k in (1, 2, 3)]
