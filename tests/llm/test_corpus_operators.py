@@ -156,3 +156,19 @@ def test_changed_copies_of_lines_are_found(spark, crowd):
     groups = line_duplicates.line_groups(occurrences, 0.8, crowd)
     found = {r.doc_id - 1000 for r in occurrences.join(groups, "line").filter("doc_id >= 1000").collect()}
     assert len(similar) > 500 and found <= similar and len(found) >= 0.99 * len(similar)
+
+
+@pytest.mark.parametrize("crowd", [line_duplicates.CROWD, 1])
+def test_lines_that_share_a_single_frequent_sequence(spark, crowd):
+    """Copies with a letter changed in the 5th, 9th and 13th word share only their first four words."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(40):
+        line = ["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(15)]
+        copy = [w[:-1] + "z" if at in (4, 8, 12) else w for at, w in enumerate(line)]
+        rows += [(i, " ".join(line)), (i + 1000, " ".join(copy))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_key", F.xxhash64("doc_id"))
+    occurrences = line_duplicates.line_occurrences(docs)
+    found = occurrences.join(line_duplicates.line_groups(occurrences, 0.8, crowd), "line")
+    members = found.groupBy("group").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).collect()
+    assert sorted(r.ids for r in members) == [[i, i + 1000] for i in range(40)]
