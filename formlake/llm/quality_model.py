@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from formlake.llm.shared import read_documents, staged
+from formlake.llm.shared import let, read_documents, staged
 
 # Rows of either kind that the model is fitted on, chosen by hash of their id.
 FIT_ROWS = 20_000
@@ -65,6 +66,12 @@ def with_features(docs: DataFrame, keep: list[str]) -> DataFrame:
     return narrow.mapInArrow(run, schema)
 
 
+@F.arrow_udf(ArrayType(DoubleType()))
+def feature_list(texts: pa.Array) -> pa.Array:
+    """The features of each text, in the order of ``FEATURES``; a null text counts as empty."""
+    return pa.array([text_features(t.as_py() or "") for t in texts], pa.list_(pa.float64()))
+
+
 def _softplus(z: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, z)
 
@@ -139,9 +146,10 @@ def fit_quality(featured: DataFrame, fit_rows: int = FIT_ROWS) -> dict:
     return {"prior": prior, "weights": weights.tolist(), "intercept": float(w[-1] - mean @ weights)}
 
 
-def quality_score(model: dict) -> Column:
-    """Probability that a row of features is good text."""
-    z = sum((F.col(c) * w for c, w in zip(FEATURES, model["weights"])), F.lit(model["intercept"]))
+def quality_score(model: dict, features: list[Column] | None = None) -> Column:
+    """Probability that a row of features is good text; they are columns of their names unless given."""
+    features = features or [F.col(c) for c in FEATURES]
+    z = sum((f * w for f, w in zip(features, model["weights"])), F.lit(model["intercept"]))
     return 1 / (1 + F.exp(-z))
 
 
@@ -179,8 +187,8 @@ def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     _, model = _fitted(docs, labels)
     if not any(model["weights"]):
         return docs
-    rows = with_features(docs.select(F.struct("*").alias("_row"), "text"), ["_row"])
-    return rows.filter(quality_score(model) >= ACCEPT).select("_row.*")
+    features = feature_list("text")
+    return docs.filter(let(features, lambda f: quality_score(model, [f[i] for i in range(len(FEATURES))])) >= ACCEPT)
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

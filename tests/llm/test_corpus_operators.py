@@ -172,3 +172,26 @@ def test_lines_that_share_a_single_frequent_sequence(spark, crowd):
     found = occurrences.join(line_duplicates.line_groups(occurrences, 0.8, crowd), "line")
     members = found.groupBy("group").agg(F.sort_array(F.collect_set("doc_id")).alias("ids")).collect()
     assert sorted(r.ids for r in members) == [[i, i + 1000] for i in range(40)]
+
+
+def test_lines_alike_in_common_words_only_are_not_compared(spark, monkeypatch):
+    """Lines of the same short words and different long ones rarely come to edit distance."""
+    rng = random.Random(5)
+    common = "the of and to in a is on it by as at or be we he an if so no".split()
+    rows = []
+    for i in range(200):
+        words = common[4:] + ["".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(12)]
+        rng.shuffle(words)
+        rows.append((i, " ".join(["thing", "with", "other", "things"] + common[:4] + words)))
+    pairs, staged = [], line_duplicates.staged
+
+    def counted(df, purpose):
+        result = staged(df, purpose)
+        if purpose == "line-pairs":
+            pairs.append(result.count())
+        return result
+
+    monkeypatch.setattr(line_duplicates, "staged", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_key", F.xxhash64("doc_id"))
+    assert line_duplicates.line_groups(line_duplicates.line_occurrences(docs), 0.8).count() == 0
+    assert sum(pairs) < 0.01 * 200 * 199 / 2
