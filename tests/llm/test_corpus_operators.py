@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from formlake.llm import line_duplicates, repeated_passages, shingle_join
+from formlake.llm import components, line_duplicates, repeated_passages, shingle_join
 
 
 @pytest.fixture(scope="module")
@@ -195,3 +195,22 @@ def test_lines_alike_in_common_words_only_are_not_compared(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("_key", F.xxhash64("doc_id"))
     assert line_duplicates.line_groups(line_duplicates.line_occurrences(docs), 0.8).count() == 0
     assert sum(pairs) < 0.01 * 200 * 199 / 2
+
+
+def test_signatures_are_not_repeated_under_every_sequence(spark, monkeypatch):
+    """A line has many sequences but only one signature, which is several times as large."""
+    words = [f"word{i}" for i in range(60)]
+    texts = [" ".join(words[:i] + ["changed"] + words[i + 1:]) for i in (5, 25, 45)]
+    written, staged = {}, components.staged
+
+    def noted(df, purpose):
+        result = staged(df, purpose)
+        if "bits0" in df.schema.simpleString():
+            written[purpose] = result.count()
+        return result
+
+    monkeypatch.setattr(components, "staged", noted)
+    monkeypatch.setattr(line_duplicates, "staged", noted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_duplicates.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in found] == [0, 1, 1] and list(written.values()) == [3]
