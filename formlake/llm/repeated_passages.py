@@ -23,6 +23,9 @@ from formlake.llm.shared import read_documents, staged
 
 MIN_BYTES = 50
 ANCHOR_BYTES = 16
+# Anchors keep 39 bits.  The low bytes are zero and compress away; different substrings
+# that get the same anchor only cost a comparison.
+ANCHOR_BITS = np.uint64((1 << 63) - (1 << 24))
 # Strings compared at once; a group under one anchor is never cut.
 GROUP_BYTES = 4 << 20
 # Runs of strings under one anchor from which on they are spread over many tasks.
@@ -37,7 +40,7 @@ def string_anchors(data: np.ndarray, offsets: np.ndarray,
 
     The start past the last run closes the list, with anchor 0.
     """
-    smallest, span = rolling_hashes(data, ANCHOR_BYTES) >> np.uint64(1), 1
+    smallest, span = rolling_hashes(data, ANCHOR_BYTES) & ANCHOR_BITS, 1
     width = min_bytes - ANCHOR_BYTES + 1
     while span < width and len(smallest):
         step = min(span, width - span)

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,13 @@ def test_passages_without_partly_repeated_strings(spark):
         assert [r.n_removed for r in repeated_passages.remove_repeats(docs).orderBy("doc_id").collect()] == removed
 
 
+def test_anchors_take_five_bytes():
+    """Most of the disk that the search needs goes to anchors."""
+    data = np.random.default_rng(3).integers(97, 123, 5000, dtype=np.uint8)
+    [(_, first, anchors)] = repeated_passages.string_anchors(data, np.array([0, 5000]), 50)
+    assert len(np.unique(anchors[:-1])) == len(first) - 1 > 100 and not (anchors & 0xFFFFFF).any()
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     line = "the quick brown fox jumps over the lazy dog and runs far away from here today to there"
     near, own = line.replace("dog", "cat"), "completely different words stand in this line of text"
